@@ -29,13 +29,15 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return round(v, 9)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     if hasattr(v, "item"):
         return _norm(v.item())
+    if type(v).__name__ == "Decimal":
+        return round(float(v), 9)
     return v
 
 
@@ -61,7 +63,7 @@ def assert_same_rows(spark_rows, duck_rows, tol=1e-6, name=""):
     for x, y in zip(a, b):
         for u, v in zip(x, y):
             if isinstance(u, (int, float)) and isinstance(v, (int, float)) and not isinstance(u, bool):
-                if not math.isclose(u, v, rel_tol=tol, abs_tol=tol):
+                if not math.isclose(u, v, rel_tol=tol, abs_tol=1e-9):
                     bad.append((x, y))
                     break
             elif u != v:
