@@ -121,6 +121,24 @@ def round_half_up(c: str | Column, places: int) -> Column:
     return F.round(col_(c), places)
 
 
+def exact_mean(c: str | Column, scale: int = 6, digits: int = 10) -> Column:
+    """Mean computed in decimal arithmetic, so rounding it afterwards is exact.
+
+    A double sum depends on the order of the rows; the decimal sum does not,
+    so a half-up rounding of the mean gives the same digits on every run.
+    Values are taken at ``scale`` decimal places (scores carry 4).
+    """
+    return F.avg(col_(c).cast(f"decimal({digits + scale},{scale})"))
+
+
+def rounded_mean(c: str | Column, places: int, scale: int = 6, digits: int = 10) -> Column:
+    """Mean rounded half-up to ``places``, as a double (NULL when there is no value).
+
+    ``digits`` integer digits and ``scale`` decimals bound the values averaged.
+    """
+    return F.round(exact_mean(c, scale, digits), places).cast("double")
+
+
 def select_available(df, wanted):
     """Keep the wanted columns that the frame has, in the wanted order."""
     have = set(df.columns)

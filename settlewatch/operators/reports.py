@@ -19,6 +19,7 @@ from settlewatch.functions.columns import (
     SETTLED_STATUS,
     after_cutoff,
     day_name,
+    exact_mean,
     is_suspension,
     month_text,
     outcome,
@@ -214,7 +215,9 @@ def kpi_alert_levels(sv: DataFrame) -> DataFrame:
 
 def risk_gauge(sv: DataFrame, start=None, end=None) -> DataFrame:
     """Mean score as a percentage (1 decimal) and its gauge band."""
-    pct = _dated(sv, start, end).agg(round_half_up(F.avg("suspension_probability") * 100, 1).alias("mean_score_pct"))
+    pct = _dated(sv, start, end).agg(
+        F.round(exact_mean("suspension_probability") * 100, 1).cast("double").alias("mean_score_pct")
+    )
     v = F.col("mean_score_pct")
     band = (
         F.when(v < 25, "low").when(v < 50, "moderate").when(v < 75, "elevated").when(v.isNotNull(), "high")
