@@ -205,3 +205,18 @@ def surrogate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
         surrogate_key("security_id").alias("security_key"),
         date_key("day").alias("date_key"),
     )
+
+
+def high_risk_detail_export(spark: SparkSession, base_dir: str, out_dir: str | None = None, start=None, end=None, **filters) -> DataFrame:
+    """Write the filtered detail, sorted by risk score, as one CSV named by the date range; return the rows."""
+    from settlewatch.session import new_run_dir
+
+    sv, lt = _sv(spark, base_dir), _lt(spark, base_dir)
+    rows = rp.drill_through_filter(rp.dashboard_dataset(sv, lt), start=start, end=end, **filters)
+    detail = rp.high_risk_detail(rows, sv, lt)
+    if start is None or end is None:
+        bounds = rows.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+        start = start or bounds["lo"]
+        end = end or bounds["hi"]
+    rp.export_detail_csv(detail, out_dir or new_run_dir(spark, "export"), start, end)
+    return detail
