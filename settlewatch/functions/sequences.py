@@ -65,35 +65,56 @@ def trailing_values(
     rows = df.withColumn("_in_prev", F.collect_list(item).over(w_in.rowsBetween(-n, -1))).withColumn(
         "_in_pos", F.row_number().over(w_in)
     )
+    carry = bucket_carry(df, keys, bucket, order, values, n)
 
+    empty = F.array().cast(T.ArrayType(item_type))
+    return (
+        rows.join(carry, on=part, how="left")
+        .withColumn(prev_col, _last_n(F.concat(F.coalesce(F.col("_carry"), empty), F.col("_in_prev")), n))
+        .withColumn(pos_col, F.coalesce(F.col("_before"), F.lit(0)) + F.col("_in_pos"))
+        .drop("_in_prev", "_in_pos", "_carry", "_before")
+    )
+
+
+def bucket_carry(
+    df: DataFrame,
+    keys: Sequence[str],
+    bucket: str,
+    order: Sequence[str],
+    values: Sequence[str],
+    n: int,
+) -> DataFrame:
+    """One row per (sequence, bucket): ``_carry``, the last ``n`` rows before the bucket, and ``_before``.
+
+    ``_carry`` is an array of structs of ``values``, oldest first; ``_before``
+    counts the sequence rows in earlier buckets. At most ``n`` rows per bucket
+    leave the row level.
+    """
+    keys = list(keys)
+    part = keys + [bucket]
+    item = F.struct(*[F.col(v) for v in values])
     w_desc = Window.partitionBy(*part).orderBy(*[F.col(o).desc() for o in order])
-    tails = (
-        rows.select(*part, *order, *values, "_in_pos")
+    ranked = (
+        df.select(*part, *order, *values)
         .withColumn("_rd", F.row_number().over(w_desc))
-        .filter(F.col("_rd") <= n)
+        .withColumn("_p", F.count(F.lit(1)).over(Window.partitionBy(*part)) - F.col("_rd") + 1)
+    )
+    tails = (
+        ranked.filter(F.col("_rd") <= n)
         .groupBy(*part)
         .agg(
-            F.sort_array(F.collect_list(F.struct(F.col("_in_pos"), item.alias("_v")))).alias("_tail"),
-            F.max("_in_pos").alias("_cnt"),
+            F.sort_array(F.collect_list(F.struct(F.col("_p"), item.alias("_v")))).alias("_tail"),
+            F.max("_p").alias("_cnt"),
         )
         .select(*part, F.transform("_tail", lambda x: x["_v"]).alias("_tail"), "_cnt")
     )
-
     wk = Window.partitionBy(*keys).orderBy(bucket) if keys else Window.orderBy(bucket)
-    carry = tails.select(
+    return tails.select(
         *part,
         _last_n(F.flatten(F.collect_list("_tail").over(wk.rowsBetween(-n, -1))), n).alias("_carry"),
         F.coalesce(F.sum("_cnt").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
     )
 
-    empty = F.array().cast(T.ArrayType(item_type))
-    return (
-        rows.join(carry, on=part, how="left")
-        .withColumn(prev_col, _last_n(F.concat(F.coalesce(F.col("_carry"), empty), F.col("_in_prev")), n))
-        .withColumn(pos_col, F.coalesce(F.col("_before"), F.lit(0)) + F.col("_in_pos"))
-        .drop("_in_prev", "_in_pos", "_carry", "_before")
-    )
-
 
 def array_mean(arr: Column) -> Column:
     """Mean of a numeric array, NULL for an empty array."""

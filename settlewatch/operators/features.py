@@ -32,15 +32,17 @@ from settlewatch.functions.columns import (
     day_of_week,
     safe_ratio,
 )
-from settlewatch.functions.sequences import array_mean, trailing_values
+from settlewatch.functions.ema import macd_rows
+from settlewatch.functions.sequences import array_mean, bucket_carry, trailing_values
 
 HISTORY_DAYS = 5
 LIQUIDITY_ROWS = 5
 RSI_WINDOW = 5
-# MACD spans (fast, slow, signal) and the look-back that makes the truncated
-# exponential average exact to double precision: (1 - 2/(5+1))**96 < 2e-17.
-MACD_FAST, MACD_SLOW, MACD_SIGNAL = 3, 5, 2
+# Prices carried into a split sequence for the MACD averages: the seed's weight
+# after 96 rows, (1 - 2/(5+1))**96 < 2e-17, is below double precision.
 EMA_LOOKBACK = 96
+# A security with more trades than this is split by day for the MACD pass.
+HOT_SEQUENCE_ROWS = 200_000
 RSI_EPSILON = 1e-10
 
 # Features in the order the model receives them.
@@ -169,60 +171,69 @@ def with_day_of_week(t: DataFrame) -> DataFrame:
     return t.withColumn("day_of_week", day_of_week("day"))
 
 
-def _ema_step(alpha: float, x: Column, prev: Column, first: Column) -> Column:
-    return F.when(first, x).otherwise(F.lit(alpha) * x + F.lit(1.0 - alpha) * prev)
+def _security_sequence(t: DataFrame, values, n: int, bucket: str = "_seq_day") -> DataFrame:
+    seq = t.withColumn(bucket, _sequence_day())
+    return trailing_values(seq, ["security_id"], bucket, ["trade_reference"], values, n)
 
 
-def macd_histogram(prices: Column, position: Column) -> Column:
-    """MACD(3, 5) minus its EMA(2) at the last element of ``prices``.
+def with_liquidity_rolling(t: DataFrame) -> DataFrame:
+    """``_rolling_5``: mean settlement amount of up to 5 preceding trades of the security.
 
-    ``prices`` holds up to 96 earlier prices and the current one, oldest first;
-    ``position`` is the current row's 1-based place in its security. Each EMA
-    starts from the first price (``e = a*x + (1-a)*e'``, ``a = 2/(span+1)``); the
-    MACD is defined from the 5th row and the signal from the 6th, so rows 1-5
-    give 0.
+    Order per security: day (NULL last), then trade_reference; NULL on a
+    security's first row. ``with_liquidity_fill`` turns it into
+    ``liquidite_volume_5j``.
     """
-    a_fast = 2.0 / (MACD_FAST + 1)
-    a_slow = 2.0 / (MACD_SLOW + 1)
-    a_sig = 2.0 / (MACD_SIGNAL + 1)
-    none = F.lit(None).cast("double")
-    init = F.struct(F.lit(0).alias("i"), none.alias("fast"), none.alias("slow"), none.alias("macd"), none.alias("sig"))
+    seq = _security_sequence(t, ["settlement_amount"], LIQUIDITY_ROWS)
+    amounts = F.transform("_prev", lambda x: x["settlement_amount"])
+    return seq.withColumn("_rolling_5", array_mean(amounts)).drop("_prev", "_pos")
 
-    def step(acc: Column, x: Column) -> Column:
-        i = acc["i"] + 1
-        first = acc["i"] == 0
-        fast = _ema_step(a_fast, x, acc["fast"], first)
-        slow = _ema_step(a_slow, x, acc["slow"], first)
-        macd = F.when(i >= MACD_SLOW, fast - slow)
-        sig = F.when(i == MACD_SLOW, macd).when(i > MACD_SLOW, F.lit(a_sig) * macd + F.lit(1.0 - a_sig) * acc["sig"])
-        return F.struct(i.alias("i"), fast.alias("fast"), slow.alias("slow"), macd.alias("macd"), sig.alias("sig"))
 
-    folded = F.aggregate(prices, init, step)
-    return F.when(position <= MACD_SLOW, F.lit(0.0)).otherwise(F.coalesce(folded["macd"] - folded["sig"], F.lit(0.0)))
+def macd_table(t: DataFrame, hot_rows: int = HOT_SEQUENCE_ROWS) -> DataFrame:
+    """``(trade_reference, macd_diff)`` per security over the (day, reference) order of its trades.
 
+    A security with more than ``hot_rows`` trades is split by day, each day
+    carrying the security's last 96 earlier prices; other securities form one
+    group each. The list of hot securities holds at most rows/``hot_rows``
+    entries, so it is broadcast. Groups are hash-partitioned, sorted, and the
+    exponential averages run once over each group's prices in a pandas batch
+    function (``settlewatch.functions.ema``).
+    """
+    seq = t.select("trade_reference", "security_id", "trade_price", _sequence_day().alias("_d"))
+    hot = (
+        seq.groupBy("security_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
+        .select("security_id", F.lit(True).alias("_hot"))
+    )
+    seq = seq.join(F.broadcast(hot), on="security_id", how="left").withColumn(
+        "_bucket", F.when(F.col("_hot"), F.col("_d"))
+    )
+    hot_rows_df = seq.filter(F.col("_hot"))
+    carry = bucket_carry(hot_rows_df, ["security_id"], "_bucket", ["trade_reference"], ["trade_price"], EMA_LOOKBACK)
+    carry_rows = carry.select(
+        "security_id", "_bucket", "_before", F.posexplode(F.transform("_carry", lambda x: x["trade_price"])).alias("_ci", "trade_price")
+    ).select(
+        "security_id", "_bucket", F.lit(0).alias("_kind"), "_ci", F.lit(None).cast("date").alias("_d"),
+        F.lit(None).cast("string").alias("trade_reference"), "trade_price", "_before",
+    )
+    own_rows = seq.select(
+        "security_id", "_bucket", F.lit(1).alias("_kind"), F.lit(None).cast("int").alias("_ci"), "_d",
+        "trade_reference", "trade_price", F.lit(0).cast("bigint").alias("_before"),
+    )
+    ordered = (
+        own_rows.unionByName(carry_rows)
+        .repartition("security_id", "_bucket")
+        .sortWithinPartitions("security_id", "_bucket", "_kind", "_ci", "_d", "trade_reference")
+    )
+    return ordered.mapInPandas(macd_rows, "trade_reference string, macd_diff double")
 
-def _security_sequence(t: DataFrame, values, n: int, bucket: str = "_seq_day") -> DataFrame:
-    seq = t.withColumn(bucket, _sequence_day())
-    return trailing_values(seq, ["security_id"], bucket, ["trade_reference"], values, n)
 
+def with_macd(t: DataFrame, hot_rows: int = HOT_SEQUENCE_ROWS) -> DataFrame:
+    """``macd_diff`` added to every trade."""
+    return t.join(macd_table(t, hot_rows), on="trade_reference", how="left")
 
-def with_liquidity_and_macd(t: DataFrame) -> DataFrame:
-    """``liquidite_volume_5j`` (raw rolling part), ``macd_diff`` per security.
 
-    Order per security: day (NULL last), then trade_reference.
-    ``_rolling_5`` = mean settlement amount of up to 5 preceding rows, NULL on
-    the first row. The fill of NULLs is done by ``with_liquidity_fill``.
-    """
-    seq = _security_sequence(t, ["trade_price", "settlement_amount"], EMA_LOOKBACK)
-    prev = F.col("_prev")
-    amounts = F.transform(F.slice(prev, F.greatest(F.size(prev) - LIQUIDITY_ROWS + 1, F.lit(1)), LIQUIDITY_ROWS), lambda x: x["settlement_amount"])
-    prices = F.concat(F.transform(prev, lambda x: x["trade_price"]), F.array(F.col("trade_price")))
-    return (
-        seq.withColumn("_rolling_5", array_mean(amounts))
-        .withColumn("macd_diff", macd_histogram(prices, F.col("_pos")))
-        .withColumn("_seq_pos", F.col("_pos"))
-        .drop("_prev", "_pos")
-    )
+def with_liquidity_and_macd(t: DataFrame) -> DataFrame:
+    """Liquidity rolling part and MACD histogram (see the two functions above)."""
+    return with_macd(with_liquidity_rolling(t))
 
 
 def rsi_from_prices(prices: Column) -> Column:
@@ -303,15 +314,24 @@ def with_prior_row_changes(t: DataFrame) -> DataFrame:
 
 
 def engineer_features(t: DataFrame) -> DataFrame:
-    """All model features on the current trade versions (OPEN trades included, as history)."""
-    out = with_cutoff_flag(t)
-    out = with_participant_features(out)
-    out = with_exchange_frequency(out)
-    out = with_market_ratio(out)
-    out = with_liquidity_and_macd(out)
-    out = with_liquidity_fill(out)
-    out = with_rsi(out)
-    out = with_prior_row_changes(out)
-    out = with_price_transforms(out)
-    out = with_day_of_week(out)
-    return out.drop("_rolling_5", "_seq_day", "_seq_pos")
+    """All model features on the current trade versions (OPEN trades included, as history).
+
+    Row-wise features are plain columns. Each ordered or grouped feature family
+    is computed from the same input into a narrow (trade_reference, features)
+    frame and joined back once on the unique trade key, so no family re-runs
+    another family's plan.
+    """
+    base = with_day_of_week(with_price_transforms(with_market_ratio(with_cutoff_flag(t))))
+    base = with_exchange_frequency(base)
+    key = "trade_reference"
+    families = [
+        with_participant_features(t).select(key, "daily_activity", "buyer_historical_suspens", "vendeur_historique_suspens"),
+        with_liquidity_fill(with_liquidity_rolling(t)).select(key, "liquidite_volume_5j", "moyenne_volume_5j"),
+        macd_table(t),
+        with_rsi(t).select(key, "rsi_5"),
+        with_prior_row_changes(t).select(key, "taux_changement_prix", "taux_changement_volume"),
+    ]
+    out = base
+    for fam in families:
+        out = out.join(fam, on=key, how="left")
+    return out

@@ -51,7 +51,7 @@ def instruction_market_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def security_liquidity_5(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean amount of the five preceding trades of the security, with carry-forward and mean fill."""
-    t = fe.with_liquidity_fill(fe.with_liquidity_and_macd(_trades(spark, base_dir)))
+    t = fe.with_liquidity_fill(fe.with_liquidity_rolling(_trades(spark, base_dir)))
     return t.select("trade_reference", "liquidite_volume_5j", "moyenne_volume_5j")
 
 
@@ -62,7 +62,7 @@ def security_rsi_5(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def security_macd_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fast MACD histogram (3/5/2) of trade prices per security."""
-    return fe.with_liquidity_and_macd(_trades(spark, base_dir)).select("trade_reference", "macd_diff")
+    return fe.macd_table(_trades(spark, base_dir))
 
 
 def prior_row_change_rates(spark: SparkSession, base_dir: str) -> DataFrame:

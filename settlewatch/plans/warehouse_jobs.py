@@ -259,7 +259,7 @@ def participant_daily_risk_view(spark: SparkSession, base_dir: str) -> DataFrame
 def security_daily_heatmap_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per security and day counts, mean score, RSI and liquidity."""
     lt, sv, master = _inputs(spark, base_dir)
-    feats = fe.with_rsi(fe.with_liquidity_fill(fe.with_liquidity_and_macd(lt)))
+    feats = fe.with_rsi(fe.with_liquidity_fill(fe.with_liquidity_rolling(lt)))
     return views.security_daily_heatmap(wh.fact_rows_in_memory(lt, sv), wh.security_dimension_in_memory(lt, master), feats)
 
 

@@ -125,6 +125,8 @@ def test_macd_and_rsi_follow_their_definitions(spark):
     rows.append({"trade_reference": "sell", "trade_date": "2025-01-05", "settlement_type": "XDVP", "trade_price": 99.0})
     t = latest_trades(trades_frame(spark, rows))
     macd = by_ref(fe.with_liquidity_and_macd(t), "macd_diff")
+    split = by_ref(fe.macd_table(t, hot_rows=2), "macd_diff")  # every security split by day
+    assert split == pytest.approx(macd, abs=1e-12)
     # the sell row is part of the MACD series, ordered by day then reference
     series = sorted(
         [(f"2025-01-{i + 1:02d}", f"r{i}", p) for i, p in enumerate(prices)] + [("2025-01-05", "sell", 99.0)]
