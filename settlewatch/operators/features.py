@@ -11,9 +11,11 @@ Exchange plan (checked with ``explain``):
   pre-aggregated to one row per (participant, day) before any window, so a hot
   participant costs one small row per day; the result is joined back on
   (participant, day);
-* security sequences (5-row liquidity, RSI, MACD) and the global date order
-  (price and quantity change) use ``trailing_values``, whose row-level
-  exchange is on (security, day) or (day);
+* security sequences (5-row liquidity, RSI) are split into (security, day)
+  buckets: ROWS frames inside a bucket, plus a one-row-per-bucket carry of the
+  values just before it; the MACD runs one sorted pass per security, splitting
+  only securities above a row threshold by day; the global date order (price
+  and quantity change) uses ``trailing_values`` with day buckets;
 * per-security and overall scalars (exchange frequency, fill mean) are small
   aggregates.
 """
@@ -33,7 +35,7 @@ from settlewatch.functions.columns import (
     safe_ratio,
 )
 from settlewatch.functions.ema import macd_rows
-from settlewatch.functions.sequences import array_mean, bucket_carry, trailing_values
+from settlewatch.functions.sequences import bucket_carry, trailing_values
 
 HISTORY_DAYS = 5
 LIQUIDITY_ROWS = 5
@@ -171,21 +173,46 @@ def with_day_of_week(t: DataFrame) -> DataFrame:
     return t.withColumn("day_of_week", day_of_week("day"))
 
 
-def _security_sequence(t: DataFrame, values, n: int, bucket: str = "_seq_day") -> DataFrame:
-    seq = t.withColumn(bucket, _sequence_day())
-    return trailing_values(seq, ["security_id"], bucket, ["trade_reference"], values, n)
+def _suffix_sums(values: Column, n: int) -> Column:
+    """Array whose element k (1-based k+1) is the sum of the last k values, k = 0..n."""
+    return F.array(
+        *[F.aggregate(F.slice(values, F.greatest(F.size(values) - k + 1, F.lit(1)), k), F.lit(0.0), lambda a, x: a + x) if k else F.lit(0.0)
+          for k in range(n + 1)]
+    )
 
 
 def with_liquidity_rolling(t: DataFrame) -> DataFrame:
     """``_rolling_5``: mean settlement amount of up to 5 preceding trades of the security.
 
     Order per security: day (NULL last), then trade_reference; NULL on a
-    security's first row. ``with_liquidity_fill`` turns it into
-    ``liquidite_volume_5j``.
+    security's first row. Inside a (security, day) bucket a ROWS frame gives
+    the sum and count of the preceding amounts; the first rows of a bucket add
+    the last amounts of earlier buckets from the per-bucket carry table.
+    ``with_liquidity_fill`` turns the result into ``liquidite_volume_5j``.
     """
-    seq = _security_sequence(t, ["settlement_amount"], LIQUIDITY_ROWS)
-    amounts = F.transform("_prev", lambda x: x["settlement_amount"])
-    return seq.withColumn("_rolling_5", array_mean(amounts)).drop("_prev", "_pos")
+    n = LIQUIDITY_ROWS
+    seq = t.withColumn("_seq_day", _sequence_day())
+    part = ["security_id", "_seq_day"]
+    w = Window.partitionBy(*part).orderBy("trade_reference")
+    frame = w.rowsBetween(-n, -1)
+    rows = (
+        seq.withColumn("_in_pos", F.row_number().over(w))
+        .withColumn("_in_sum", F.sum("settlement_amount").over(frame))
+        .withColumn("_in_cnt", F.count("settlement_amount").over(frame))
+    )
+    carry = bucket_carry(seq, ["security_id"], "_seq_day", ["trade_reference"], ["settlement_amount"], n)
+    carry = carry.select(
+        *part,
+        _suffix_sums(F.transform("_carry", lambda x: x["settlement_amount"]), n).alias("_csum"),
+        F.size("_carry").alias("_clen"),
+    )
+    used = F.least(F.greatest(F.lit(n + 1) - F.col("_in_pos"), F.lit(0)), F.coalesce(F.col("_clen"), F.lit(0)))
+    total = F.coalesce(F.col("_in_sum"), F.lit(0.0)) + F.coalesce(F.get(F.col("_csum"), used), F.lit(0.0))
+    return (
+        rows.join(carry, on=part, how="left")
+        .withColumn("_rolling_5", F.try_divide(total, (F.col("_in_cnt") + used).cast("double")))
+        .drop("_in_pos", "_in_sum", "_in_cnt", "_csum", "_clen")
+    )
 
 
 def macd_table(t: DataFrame, hot_rows: int = HOT_SEQUENCE_ROWS) -> DataFrame:
@@ -236,28 +263,51 @@ def with_liquidity_and_macd(t: DataFrame) -> DataFrame:
     return with_macd(with_liquidity_rolling(t))
 
 
-def rsi_from_prices(prices: Column) -> Column:
-    """RSI of the last element of ``prices`` (up to 5 earlier prices, then the current one).
-
-    gains/losses are the positive/negative price changes; their means over the
-    available changes (at most 5) feed ``100 - 100 / (1 + g / (l + 1e-10))``.
-    NULL when there is no earlier price.
-    """
-    later = F.slice(prices, 2, RSI_WINDOW)
-    earlier = F.slice(prices, 1, F.size(prices) - 1)
-    deltas = F.zip_with(later, earlier, lambda b, a: b - a)
-    gain = array_mean(F.transform(deltas, lambda d: F.when(d > 0, d).otherwise(F.lit(0.0))))
-    loss = array_mean(F.transform(deltas, lambda d: F.when(d < 0, -d).otherwise(F.lit(0.0))))
-    return F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + gain / (loss + F.lit(RSI_EPSILON)))
-
-
 def with_rsi(t: DataFrame) -> DataFrame:
-    """``rsi_5`` over the buy-side (XRVP) price series of each security; NULL on other rows."""
-    buys = t.filter(F.col("settlement_type") == BUY_SIDE)
+    """``rsi_5`` over the buy-side (XRVP) price series of each security; NULL on other rows.
+
+    Order per security: day (NULL last), then trade_reference. delta = price -
+    previous price of the series; gain/loss = its positive/negative part (NULL
+    on the first row); their means over the current and 4 previous rows feed
+    ``100 - 100 / (1 + gain / (loss + 1e-10))``. Inside a (security, day)
+    bucket ROWS frames give sums and counts; a bucket's first rows take the
+    previous price and the earlier gains and losses from the carry table.
+    """
+    n = RSI_WINDOW
+    buys = t.filter(F.col("settlement_type") == BUY_SIDE).withColumn("_rsi_day", _sequence_day())
     others = t.filter(~F.coalesce(F.col("settlement_type") == BUY_SIDE, F.lit(False)))
-    seq = _security_sequence(buys, ["trade_price"], RSI_WINDOW, bucket="_rsi_day")
-    prices = F.concat(F.transform("_prev", lambda x: x["trade_price"]), F.array(F.col("trade_price")))
-    scored = seq.withColumn("rsi_5", rsi_from_prices(prices)).drop("_prev", "_pos", "_rsi_day")
+    part = ["security_id", "_rsi_day"]
+    w = Window.partitionBy(*part).orderBy("trade_reference")
+    carry = bucket_carry(buys, ["security_id"], "_rsi_day", ["trade_reference"], ["trade_price"], n)
+    prices = F.transform("_carry", lambda x: x["trade_price"])
+    later, earlier = F.slice(prices, 2, n), F.slice(prices, 1, F.greatest(F.size(prices) - 1, F.lit(0)))
+    deltas = F.zip_with(later, earlier, lambda b, a: b - a)
+    carry = carry.select(
+        *part,
+        F.get(prices, F.size(prices) - 1).alias("_last_price"),
+        _suffix_sums(F.transform(deltas, lambda d: F.greatest(d, F.lit(0.0))), n - 1).alias("_cgain"),
+        _suffix_sums(F.transform(deltas, lambda d: F.greatest(-d, F.lit(0.0))), n - 1).alias("_closs"),
+        F.size(deltas).alias("_clen"),
+    )
+    rows = buys.withColumn("_in_pos", F.row_number().over(w)).withColumn("_lag", F.lag("trade_price").over(w))
+    joined = rows.join(carry, on=part, how="left")
+    delta = F.col("trade_price") - F.coalesce(F.col("_lag"), F.col("_last_price"))
+    frame = w.rowsBetween(-(n - 1), 0)
+    stats = (
+        joined.withColumn("_gain", F.when(delta > 0, delta).when(delta.isNotNull(), F.lit(0.0)))
+        .withColumn("_loss", F.when(delta < 0, -delta).when(delta.isNotNull(), F.lit(0.0)))
+        .withColumn("_gsum", F.sum("_gain").over(frame))
+        .withColumn("_lsum", F.sum("_loss").over(frame))
+        .withColumn("_gcnt", F.count("_gain").over(frame))
+    )
+    used = F.least(F.greatest(F.lit(n) - F.col("_in_pos"), F.lit(0)), F.coalesce(F.col("_clen"), F.lit(0)))
+    cnt = (F.col("_gcnt") + used).cast("double")
+    gain = F.try_divide(F.coalesce(F.col("_gsum"), F.lit(0.0)) + F.coalesce(F.get(F.col("_cgain"), used), F.lit(0.0)), cnt)
+    loss = F.try_divide(F.coalesce(F.col("_lsum"), F.lit(0.0)) + F.coalesce(F.get(F.col("_closs"), used), F.lit(0.0)), cnt)
+    rsi = F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + gain / (loss + F.lit(RSI_EPSILON)))
+    scored = stats.withColumn("rsi_5", rsi).drop(
+        "_rsi_day", "_in_pos", "_lag", "_last_price", "_cgain", "_closs", "_clen", "_gain", "_loss", "_gsum", "_lsum", "_gcnt"
+    )
     return scored.unionByName(others.withColumn("rsi_5", F.lit(None).cast("double")))
 
 
