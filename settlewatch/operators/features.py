@@ -35,6 +35,7 @@ from settlewatch.functions.columns import (
     safe_ratio,
 )
 from settlewatch.functions.ema import macd_rows
+from settlewatch.functions.ranking import last_non_null_before, range_buckets
 from settlewatch.functions.sequences import bucket_carry, trailing_values
 
 HISTORY_DAYS = 5
@@ -320,15 +321,14 @@ def with_liquidity_fill(t: DataFrame) -> DataFrame:
     ``moyenne_volume_5j`` is that mean on every row.
 
     The carry is computed on one row per security (its last rolling value),
-    so the single ordered pass runs over the security list, not over trades.
+    as a range-partitioned prefix over the security list.
     """
     mean_rolling = t.agg(F.avg("_rolling_5")).scalar()
     last_per_security = t.groupBy("security_id").agg(
         F.max_by("_rolling_5", F.struct(F.col("_seq_day"), F.col("trade_reference"))).alias("_last_rolling")
     )
-    w = Window.orderBy("security_id").rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_per_security.select(
-        "security_id", F.last("_last_rolling", ignorenulls=True).over(w).alias("_carry")
+    carry = last_non_null_before(last_per_security, [F.col("security_id")], "_last_rolling", "_carried").select(
+        "security_id", F.col("_carried").alias("_carry")
     )
     return (
         t.join(carry, on="security_id", how="left")
@@ -342,12 +342,15 @@ def with_prior_row_changes(t: DataFrame) -> DataFrame:
     """``taux_changement_prix`` / ``taux_changement_volume`` vs the previous trade in global (day, reference) order.
 
     current / previous - 1; 0 on the first row, where the previous value is 0,
-    and on rows with a NULL day. The global order is split by day: the
-    previous row of a day's first trade comes from the small per-day table.
+    and on rows with a NULL day. The global order is range-partitioned into
+    contiguous pieces; the previous row of a piece's first trade comes from
+    the small one-row-per-piece table.
     """
     dated = t.filter(F.col("day").isNotNull())
     undated = t.filter(F.col("day").isNull())
-    seq = trailing_values(dated, [], "day", ["trade_reference"], ["trade_price", "trade_quantity"], 1)
+    # Contiguous ranges of the global order are the buckets, so a large day is split too.
+    ranged = range_buckets(dated, [], [F.col("day"), F.col("trade_reference")])
+    seq = trailing_values(ranged, [], "_range", ["day", "trade_reference"], ["trade_price", "trade_quantity"], 1).drop("_range")
     prev = F.get(F.col("_prev"), 0)
 
     def change(cur: str, field: str) -> Column:
