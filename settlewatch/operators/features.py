@@ -36,6 +36,7 @@ from settlewatch.functions.columns import (
 )
 from settlewatch.functions.ema import macd_rows
 from settlewatch.functions.ranking import last_non_null_before, range_buckets
+from settlewatch.session import shared_dir
 from settlewatch.functions.sequences import bucket_carry, trailing_values
 
 HISTORY_DAYS = 5
@@ -338,6 +339,18 @@ def with_liquidity_fill(t: DataFrame) -> DataFrame:
     )
 
 
+def liquidity_table(t: DataFrame) -> DataFrame:
+    """``(trade_reference, liquidite_volume_5j, moyenne_volume_5j)``.
+
+    The rolling means are computed once into a narrow frame that is
+    checkpointed to the shared folder; the fill reads it three times (mean,
+    last value per security, rows).
+    """
+    shared_dir(t.sparkSession)
+    rolling = with_liquidity_rolling(t).select("trade_reference", "security_id", "_seq_day", "_rolling_5").checkpoint(eager=True)
+    return with_liquidity_fill(rolling).select("trade_reference", "liquidite_volume_5j", "moyenne_volume_5j")
+
+
 def with_prior_row_changes(t: DataFrame) -> DataFrame:
     """``taux_changement_prix`` / ``taux_changement_volume`` vs the previous trade in global (day, reference) order.
 
@@ -379,7 +392,7 @@ def engineer_features(t: DataFrame) -> DataFrame:
     key = "trade_reference"
     families = [
         with_participant_features(t).select(key, "daily_activity", "buyer_historical_suspens", "vendeur_historique_suspens"),
-        with_liquidity_fill(with_liquidity_rolling(t)).select(key, "liquidite_volume_5j", "moyenne_volume_5j"),
+        liquidity_table(t),
         macd_table(t),
         with_rsi(t).select(key, "rsi_5"),
         with_prior_row_changes(t).select(key, "taux_changement_prix", "taux_changement_volume"),

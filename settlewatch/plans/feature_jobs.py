@@ -51,8 +51,7 @@ def instruction_market_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def security_liquidity_5(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean amount of the five preceding trades of the security, with carry-forward and mean fill."""
-    t = fe.with_liquidity_fill(fe.with_liquidity_rolling(_trades(spark, base_dir)))
-    return t.select("trade_reference", "liquidite_volume_5j", "moyenne_volume_5j")
+    return fe.liquidity_table(_trades(spark, base_dir))
 
 
 def security_rsi_5(spark: SparkSession, base_dir: str) -> DataFrame:

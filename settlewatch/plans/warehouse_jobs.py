@@ -179,10 +179,18 @@ FACT_DAY_COLUMNS = [
 
 
 def daily_load(spark: SparkSession, base_dir: str, run_date: str, warehouse_dir: str, run_ts: Column | None = None) -> wh.Warehouse:
-    """The daily warehouse load of one run date: dimensions, fact partition, daily aggregate."""
+    """The daily warehouse load of one run date: dimensions, fact partition, daily aggregate.
+
+    Only trades with a version dated ``run_date`` can have their current
+    version on that day, so versions and scores are first reduced to those
+    trades (a semi-join) before the per-trade deduplication.
+    """
     w = wh.Warehouse(spark, warehouse_dir)
-    lt, sv, master = _inputs(spark, base_dir)
-    w.load_days(lt, sv, master, [run_date], run_ts)
+    trades = read_trades(spark, base_dir)
+    day_refs = trades.filter(parse_day("trade_date") == F.lit(run_date).cast("date")).select("trade_reference").distinct()
+    lt = latest_trades(trades.join(day_refs, on="trade_reference", how="left_semi"))
+    sv = score_view(read_predictions(spark, base_dir).join(day_refs, on="trade_reference", how="left_semi"))
+    w.load_days(lt, sv, read_security_master(spark, base_dir), [run_date], run_ts)
     return w
 
 
@@ -259,7 +267,7 @@ def participant_daily_risk_view(spark: SparkSession, base_dir: str) -> DataFrame
 def security_daily_heatmap_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per security and day counts, mean score, RSI and liquidity."""
     lt, sv, master = _inputs(spark, base_dir)
-    feats = fe.with_rsi(fe.with_liquidity_fill(fe.with_liquidity_rolling(lt)))
+    feats = fe.with_rsi(lt).select("trade_reference", "rsi_5").join(fe.liquidity_table(lt), on="trade_reference", how="left")
     return views.security_daily_heatmap(wh.fact_rows_in_memory(lt, sv), wh.security_dimension_in_memory(lt, master), feats)
 
 
