@@ -41,8 +41,11 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 
 
 def test_sequence_features_spread_a_security_over_its_days(spark, data_root):
+    from settlewatch.operators import features as fe
+    from settlewatch.sources.tables import latest_trades, read_trades
+
     base = os.path.join(data_root, "sf0.001")
-    liquidity = plan(feature_jobs.security_liquidity_5(spark, base))
+    liquidity = plan(fe.with_liquidity_rolling(latest_trades(read_trades(spark, base))))
     # the row-level exchange is keyed by (security, day), never by security alone
     assert "hashpartitioning(security_id#" in liquidity and "_seq_day" in liquidity
     macd = plan(feature_jobs.security_macd_diff(spark, base))
