@@ -175,6 +175,25 @@ def with_day_of_week(t: DataFrame) -> DataFrame:
     return t.withColumn("day_of_week", day_of_week("day"))
 
 
+SINGLE_BUCKET = "0001-01-01"
+
+
+def with_sequence_buckets(seq: DataFrame, day_col: str, hot_rows: int) -> DataFrame:
+    """Add ``_bucket``: the day for securities with more than ``hot_rows`` rows, one constant bucket otherwise.
+
+    The hot list has at most rows / ``hot_rows`` entries and is broadcast.
+    """
+    hot = (
+        seq.groupBy("security_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
+        .select("security_id", F.lit(True).alias("_hot"))
+    )
+    return (
+        seq.join(F.broadcast(hot), on="security_id", how="left")
+        .withColumn("_bucket", F.when(F.col("_hot"), F.col(day_col)).otherwise(F.lit(SINGLE_BUCKET).cast("date")))
+        .drop("_hot")
+    )
+
+
 def _suffix_sums(values: Column, n: int) -> Column:
     """Array whose element k (1-based k+1) is the sum of the last k values, k = 0..n."""
     return F.array(
@@ -183,26 +202,28 @@ def _suffix_sums(values: Column, n: int) -> Column:
     )
 
 
-def with_liquidity_rolling(t: DataFrame) -> DataFrame:
+def with_liquidity_rolling(t: DataFrame, hot_rows: int = HOT_SEQUENCE_ROWS) -> DataFrame:
     """``_rolling_5``: mean settlement amount of up to 5 preceding trades of the security.
 
     Order per security: day (NULL last), then trade_reference; NULL on a
-    security's first row. Inside a (security, day) bucket a ROWS frame gives
+    security's first row. A security is one bucket, or one bucket per day when
+    it has more than ``hot_rows`` trades. Inside a bucket a ROWS frame gives
     the sum and count of the preceding amounts; the first rows of a bucket add
     the last amounts of earlier buckets from the per-bucket carry table.
     ``with_liquidity_fill`` turns the result into ``liquidite_volume_5j``.
     """
     n = LIQUIDITY_ROWS
-    seq = t.withColumn("_seq_day", _sequence_day())
-    part = ["security_id", "_seq_day"]
-    w = Window.partitionBy(*part).orderBy("trade_reference")
+    seq = with_sequence_buckets(t.withColumn("_seq_day", _sequence_day()), "_seq_day", hot_rows)
+    part = ["security_id", "_bucket"]
+    order = ["_seq_day", "trade_reference"]
+    w = Window.partitionBy(*part).orderBy(*order)
     frame = w.rowsBetween(-n, -1)
     rows = (
         seq.withColumn("_in_pos", F.row_number().over(w))
         .withColumn("_in_sum", F.sum("settlement_amount").over(frame))
         .withColumn("_in_cnt", F.count("settlement_amount").over(frame))
     )
-    carry = bucket_carry(seq, ["security_id"], "_seq_day", ["trade_reference"], ["settlement_amount"], n)
+    carry = bucket_carry(seq, ["security_id"], "_bucket", order, ["settlement_amount"], n)
     carry = carry.select(
         *part,
         _suffix_sums(F.transform("_carry", lambda x: x["settlement_amount"]), n).alias("_csum"),
@@ -213,7 +234,7 @@ def with_liquidity_rolling(t: DataFrame) -> DataFrame:
     return (
         rows.join(carry, on=part, how="left")
         .withColumn("_rolling_5", F.try_divide(total, (F.col("_in_cnt") + used).cast("double")))
-        .drop("_in_pos", "_in_sum", "_in_cnt", "_csum", "_clen")
+        .drop("_bucket", "_in_pos", "_in_sum", "_in_cnt", "_csum", "_clen")
     )
 
 
@@ -265,22 +286,26 @@ def with_liquidity_and_macd(t: DataFrame) -> DataFrame:
     return with_macd(with_liquidity_rolling(t))
 
 
-def with_rsi(t: DataFrame) -> DataFrame:
+def with_rsi(t: DataFrame, hot_rows: int = HOT_SEQUENCE_ROWS) -> DataFrame:
     """``rsi_5`` over the buy-side (XRVP) price series of each security; NULL on other rows.
 
     Order per security: day (NULL last), then trade_reference. delta = price -
     previous price of the series; gain/loss = its positive/negative part (NULL
     on the first row); their means over the current and 4 previous rows feed
-    ``100 - 100 / (1 + gain / (loss + 1e-10))``. Inside a (security, day)
-    bucket ROWS frames give sums and counts; a bucket's first rows take the
-    previous price and the earlier gains and losses from the carry table.
+    ``100 - 100 / (1 + gain / (loss + 1e-10))``. A security's buy rows are one
+    bucket, or one bucket per day above ``hot_rows``; inside a bucket ROWS
+    frames give sums and counts, and a bucket's first rows take the previous
+    price and the earlier gains and losses from the carry table.
     """
     n = RSI_WINDOW
-    buys = t.filter(F.col("settlement_type") == BUY_SIDE).withColumn("_rsi_day", _sequence_day())
+    buys = with_sequence_buckets(
+        t.filter(F.col("settlement_type") == BUY_SIDE).withColumn("_rsi_day", _sequence_day()), "_rsi_day", hot_rows
+    )
     others = t.filter(~F.coalesce(F.col("settlement_type") == BUY_SIDE, F.lit(False)))
-    part = ["security_id", "_rsi_day"]
-    w = Window.partitionBy(*part).orderBy("trade_reference")
-    carry = bucket_carry(buys, ["security_id"], "_rsi_day", ["trade_reference"], ["trade_price"], n)
+    part = ["security_id", "_bucket"]
+    order = ["_rsi_day", "trade_reference"]
+    w = Window.partitionBy(*part).orderBy(*order)
+    carry = bucket_carry(buys, ["security_id"], "_bucket", order, ["trade_price"], n)
     prices = F.transform("_carry", lambda x: x["trade_price"])
     later, earlier = F.slice(prices, 2, n), F.slice(prices, 1, F.greatest(F.size(prices) - 1, F.lit(0)))
     deltas = F.zip_with(later, earlier, lambda b, a: b - a)
@@ -308,7 +333,7 @@ def with_rsi(t: DataFrame) -> DataFrame:
     loss = F.try_divide(F.coalesce(F.col("_lsum"), F.lit(0.0)) + F.coalesce(F.get(F.col("_closs"), used), F.lit(0.0)), cnt)
     rsi = F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + gain / (loss + F.lit(RSI_EPSILON)))
     scored = stats.withColumn("rsi_5", rsi).drop(
-        "_rsi_day", "_in_pos", "_lag", "_last_price", "_cgain", "_closs", "_clen", "_gain", "_loss", "_gsum", "_lsum", "_gcnt"
+        "_rsi_day", "_bucket", "_in_pos", "_lag", "_last_price", "_cgain", "_closs", "_clen", "_gain", "_loss", "_gsum", "_lsum", "_gcnt"
     )
     return scored.unionByName(others.withColumn("rsi_5", F.lit(None).cast("double")))
 

@@ -320,3 +320,26 @@ def test_date_dimension(spark):
     assert dim[D(2025, 1, 5)]["day_of_week"] == 6 and not dim[D(2025, 1, 5)]["is_trading_day"]
     assert not dim[D(2025, 5, 1)]["is_trading_day"] and dim[D(2025, 5, 2)]["is_trading_day"]
     assert dim[D(2024, 12, 31)]["date_key"] == 20241231 and dim[D(2024, 12, 31)]["month_name"] == "December"
+
+
+def test_hot_security_split_by_day_matches_single_bucket(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows = []
+    for i in range(300):
+        rows.append({
+            "trade_reference": f"r{i:04d}",
+            "security_id": "HOT" if i % 4 else "COLD",
+            "trade_date": f"2025-02-{1 + rnd.randrange(20):02d}" if i % 37 else "bad",
+            "settlement_type": "XRVP" if i % 3 else "XDVP",
+            "trade_price": 10.0 + rnd.random(),
+            "settlement_amount": 100.0 * rnd.random(),
+        })
+    t = latest_trades(trades_frame(spark, rows))
+    for name, f in (("_rolling_5", fe.with_liquidity_rolling), ("rsi_5", fe.with_rsi)):
+        single = by_ref(f(t), name)
+        split = by_ref(f(t, hot_rows=0), name)  # every security split by day
+        assert split.keys() == single.keys()
+        for k, v in single.items():
+            assert (v is None and split[k] is None) or split[k] == pytest.approx(v, abs=1e-9)
