@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from settlewatch.sources.tables import PREDICTIONS_SCHEMA, latest_version
+from settlewatch.streaming.trades import start_with_state_partitions
 
 # The per-trade state functions run in Python workers; shipping this module by
 # value lets them run where the package is not installed.
@@ -83,6 +84,7 @@ def start_score_upsert(
     out_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the score upsert stream (available-now trigger) against the known trade keys."""
     keys = fact_keys.select("trade_reference").distinct().withColumn("known", F.lit(True))
@@ -111,11 +113,13 @@ def start_score_upsert(
             "overwrite"
         ).parquet(f"{out_dir}/unknown/batch_id={batch_id}")
 
-    return (
-        out.writeStream.foreachBatch(write_batch)
+    return start_with_state_partitions(
+        spark,
+        state_partitions,
+        lambda: out.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
+        .start(),
     )
 
 

@@ -39,6 +39,24 @@ LATENESS = "15 days"
 LATENESS_MS = 15 * 24 * 3600 * 1000
 
 
+def start_with_state_partitions(spark: SparkSession, state_partitions: int | None, start):
+    """Start a stream with ``state_partitions`` shuffle partitions for its state store.
+
+    A stateful query fixes its number of state partitions at its first start
+    (it is kept in the checkpoint), taken from ``spark.sql.shuffle.partitions``;
+    this sets that value for the start only and restores the session setting.
+    """
+    if state_partitions is None:
+        return start()
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, old)
+
+
 def trade_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Trade rows as they land, read with the declared schema (oldest files first)."""
     return (
@@ -62,6 +80,7 @@ def start_trades_ingest(
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
     max_late_days: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the ingest stream; it processes the files present and stops (available-now trigger).
 
@@ -83,11 +102,13 @@ def start_trades_ingest(
         )
         bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
 
-    return (
-        rows.writeStream.foreachBatch(write_batch)
+    return start_with_state_partitions(
+        spark,
+        state_partitions,
+        lambda: rows.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
+        .start(),
     )
 
 
@@ -140,7 +161,12 @@ def _version_deltas(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Ite
 
 
 def start_daily_kpi(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the daily KPI stream (available-now trigger); deltas land in ``out_dir/kpi_deltas``."""
     rows = (
@@ -162,11 +188,13 @@ def start_daily_kpi(
         per_day = batch.groupBy("trade_day").agg(*[F.sum(c).alias(c) for c in ("total", "actual", "settled", "open")])
         per_day.write.mode("overwrite").parquet(f"{out_dir}/kpi_deltas/batch_id={batch_id}")
 
-    return (
-        deltas.writeStream.foreachBatch(write_batch)
+    return start_with_state_partitions(
+        spark,
+        state_partitions,
+        lambda: deltas.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
+        .start(),
     )
 
 
