@@ -33,40 +33,63 @@ from settlewatch.llm.rans import Block, FrequencyTable, decode, encode
 
 #: A block is closed by the document that brings it to this many ids.
 BLOCK_IDS = 1 << 20
-#: Words whose ids a worker remembers (some 150 bytes each); it starts anew when they are more.
-CACHED_WORDS = 600_000
+#: Words whose ids a worker remembers, twice over (some 150 bytes each).
+CACHED_WORDS = 450_000
 
-LETTERS = re.compile(rb"[a-z]+")
-BEFORE_MARKS = re.compile(rb"(.*[A-Za-z])([.,;:!?%$&*#|]+)", re.DOTALL)
+#: Lower-case letters that no tokenizer's normalisation changes.
+LETTERS = re.compile("[a-zßà-öø-ÿ]+")
+MARKS = ".,;:!?%$&*#|"
+#: Byte-level vocabularies write bytes without a visible character as the characters from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
 
 class WordIds(dict):
-    """The ids of each white-space separated word, as little-endian 32-bit integers."""
+    """The ids of each white-space separated word, as little-endian 32-bit integers.
+
+    When the words are too many, they become the older half, which is forgotten
+    when that happens again; words that are still in use come back from it.
+    """
 
     def __init__(self, tokenizer) -> None:
-        self.tokenizer = tokenizer
+        self.tokenizer, self.older = tokenizer, {}
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
-        if m := BEFORE_MARKS.fullmatch(word):
-            ids = self[m[1]] + self[m[2]]
-        elif LETTERS.fullmatch(lower := word.lower()):
-            ids = self[lower] if lower != word else np.array([t.id for t in self.tokenizer.model.tokenize(word.decode())], "<u4").tobytes()
-        else:
-            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.older.get(word) or self._encode(word)
         self[word] = ids
         return ids
 
+    def _encode(self, word: bytes) -> bytes:
+        text = word.decode()
+        core = text.rstrip(MARKS)
+        if core != text and core[-1:].isalpha():
+            return self[core.encode()] + self[text[len(core) :].encode()]
+        lower = text.lower()
+        if not LETTERS.fullmatch(lower):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        elif lower != text:
+            return self[lower.encode()]
+        else:
+            ids = [t.id for t in self.tokenizer.model.tokenize(byte_letters(word))]
+        return np.array(ids, "<u4").tobytes()
+
+
+def byte_letters(word: bytes) -> str:
+    """The word as byte-level vocabularies spell it: one visible character for each byte."""
+    return word.decode("latin-1").translate(BYTE_LETTERS)
+
 
 def _separable(tokenizer) -> bool:
     """Whether the tokenizer ignores case and white space and never joins letters with marks or another word."""
     ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-    words = ["the", "of", "reading", "zq", "...", "!?", "%%%", "|", ","]
+    words = ["the", "of", "éclairäß", "zq", "...", "!?", "%%%", "|", ","]
     return (
         all(ids(f"{a}{gap}{b}") == ids(a) + ids(b) for a in words for b in words for gap in (" ", "\n", " \t\r\n\x0b\x0c"))
         and all(ids(a + b) == ids(a) + ids(b) for a in words[:4] for b in words[4:])
-        and all(ids(a.upper()) == ids(a) == [t.id for t in tokenizer.model.tokenize(a)] for a in words[:4])
+        and all(ids(a.title()) == ids(a) == [t.id for t in tokenizer.model.tokenize(byte_letters(a.encode()))] for a in words[:4])
         and not any(t.content.isalpha() for t in tokenizer.get_added_tokens_decoder().values())
     )
 
