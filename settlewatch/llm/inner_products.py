@@ -146,6 +146,6 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, slab: i
         bars = opening.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("n")).select(F.col("query_id").alias("id"), F.when(F.col("n") >= k, F.col("bar")).alias("bar"))
         others = F.array(*[F.struct(F.lit(s).alias("slab"), F.lit(float(m)).alias("longest")) for s, m in longest[1:]])
         reach = F.filter(others, lambda s: F.col("bar").isNull() | (s["longest"] * F.col("length") * (1 + 1e-9) + 1 >= F.col("bar")))
-        visits = asking.join(bars, "id", "left").select(F.explode(reach)["slab"].alias("slab"), part, F.lit(True).alias("query"), "id", "vector", "bar")
+        visits = asking.join(bars, "id", "left").select(F.explode(F.transform(reach, lambda s: s["slab"])).alias("slab"), part, F.lit(True).alias("query"), "id", "vector", "bar")
         found = opening.union(_search(held.filter(F.col("slab") != first).union(visits), axes, size, k))
     return _ranked(found, k)

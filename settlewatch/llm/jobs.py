@@ -12,6 +12,10 @@ from settlewatch.llm.common import held_out, read_table
 from settlewatch.session import new_run_dir
 
 
+#: Most toxic documents pass this probability, and hardly any other.
+TOXIC_FROM = 0.4
+
+
 def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -39,7 +43,7 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     chain = toxicity.fit_toxicity(docs, read_table(spark, base_dir, "labels"))
     scored = docs.select("doc_id", toxicity.toxicity(F.col("text"), chain).alias("p"))
-    return scored.select("doc_id", (F.col("p.toxic") >= 0.5).alias("toxic"), F.col("p.toxic").alias("score"), "p.insult", "p.contempt")
+    return scored.select("doc_id", (F.col("p.toxic") >= TOXIC_FROM).alias("toxic"), F.col("p.toxic").alias("score"), "p.insult", "p.contempt")
 
 
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:

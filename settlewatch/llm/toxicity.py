@@ -28,8 +28,10 @@ from settlewatch.llm.language import lower_words
 
 MAX_LABELS = 20_000
 MAX_TERMS = 1_000
+#: Terms that are less telling than this are common by chance among millions of terms.
+LEAST_RATIO = 25.0
 FOLDS = 4
-STEMS = (4, 5, 6)  # bytes of a word's beginning
+STEMS = (4, 5, 6, 7, 8)  # bytes of a word's beginning
 CATEGORY_WORDS = {"insult": ("idiot", "moron", "stupid", "clown", "loser"), "contempt": ("pathetic", "scum", "worthless", "disgusting", "trash")}
 
 
@@ -52,15 +54,15 @@ class LinearModel:
 
 
 def fit_linear(row: np.ndarray, term: np.ndarray, earlier: np.ndarray, y: np.ndarray, terms: int, steps: int = 300, rate: float = 0.1, ridge: float = 1e-4) -> LinearModel:
-    """Logistic regression by full-batch Adam."""
+    """Logistic regression by full-batch Adam with steps that shrink to nothing."""
     model = LinearModel(np.zeros(terms + earlier.shape[1]), 0.0)
     mean, square = np.zeros(len(model.weights) + 1), np.zeros(len(model.weights) + 1)
     for t in range(1, steps + 1):
         off = (model.predict(row, term, earlier) - y) / max(1, len(y))
         slope = np.concatenate([np.bincount(term, off[row], terms), off @ earlier, [off.sum()]])
         slope[:-1] += ridge * model.weights
-        mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
-        move = rate * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.999**t)) + 1e-8)
+        mean, square = 0.9 * mean + 0.1 * slope, 0.9 * square + 0.1 * slope**2
+        move = rate * (1 - t / (steps + 1)) * mean / (np.sqrt(square * (1 - 0.9**t)) + 1e-8)
         model.weights -= move[:-1]
         model.bias -= move[-1]
     return model
@@ -80,7 +82,7 @@ class ToxicityChain:
             words = set(lower_words(text or ""))
             hits = words & self.terms.keys()
             for n, known in zip(STEMS, stems, strict=True):
-                if {w[:n] for w in words} & known:
+                if known and {w[:n] for w in words} & known:
                     hits |= {w[:n] + b"*" for w in words if len(w) > n and w[:n] in known}
             found.append([self.terms[h] for h in hits])
         row, term = np.repeat(np.arange(len(texts)), [len(x) for x in found]), np.array([t for x in found for t in x], np.int64)
@@ -111,18 +113,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABEL
     """Learn ``labels`` (doc_id, toxic) from the texts of ``docs``, leaving out the held-out quarter."""
     known = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = F.broadcast(learning_sample(known, "doc_id", max_labels))
-    terms_of = text_udf("array<binary>", lambda: lambda texts: pa.array([sorted(text_terms(t.as_py())) for t in texts], pa.list_(pa.binary())))
+    # As strings of one character per byte: Spark can hash those.
+    terms_of = text_udf("array<string>", lambda: lambda texts: pa.array([[x.decode("latin-1") for x in sorted(text_terms(t.as_py()))] for t in texts], pa.list_(pa.string())))
     read = cut(docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "toxic", terms_of(F.col("text")).alias("terms")))
     each = read.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("k")).filter("n >= 3")
     total = read.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("k")).first()
-    expected = F.col("n") * F.lit(total["k"] / max(1, total["n"]))
-    chosen = each.orderBy(F.desc((F.col("k") - expected) ** 2 / (expected + 1)), "term").limit(max_terms).select("term").toPandas()["term"]
-    terms = {bytes(t): i for i, t in enumerate(chosen)}
+    # How much more often a term stands in toxic texts than by chance, as a log-likelihood ratio.
+    rate = F.lit(min(0.99, max(0.01, total["k"] / max(1, total["n"]))))
+    part = lambda k, share: F.when(k > 0, k * F.log(k / (F.col("n") * share))).otherwise(0.0)
+    ratio = 2 * (part(F.col("k"), rate) + part(F.col("n") - F.col("k"), 1 - rate))
+    telling = each.filter(F.col("k") > F.col("n") * rate).withColumn("ratio", ratio).filter(F.col("ratio") >= LEAST_RATIO)
+    chosen = telling.orderBy(F.desc("ratio"), "term").limit(max_terms).select("term").toPandas()["term"]
+    terms = {t.encode("latin-1"): i for i, t in enumerate(chosen)}
     categories = [*CATEGORY_WORDS, "toxic"]
     listed = {bytes(w, "utf-8") for words in CATEGORY_WORDS.values() for w in words}
-    wanted = F.array(*[F.lit(bytearray(t)) for t in sorted(listed | terms.keys())])
+    wanted = F.array(*[F.lit(t.decode("latin-1")) for t in sorted(listed | terms.keys())])
     rows = read.select("doc_id", "toxic", F.array_intersect("terms", wanted).alias("terms")).orderBy("doc_id").toPandas()
-    held = [[bytes(t) for t in x] for x in rows["terms"]]
+    held = [{t.encode("latin-1") for t in x} for x in rows["terms"]]
     toxic = rows["toxic"].to_numpy(np.float64)
     y = np.column_stack([*([t * any(w.encode() in h for w in words) for t, h in zip(toxic, held, strict=True)] for words in CATEGORY_WORDS.values()), toxic]) if len(rows) else np.zeros((0, len(categories)))
     if not len(rows):
