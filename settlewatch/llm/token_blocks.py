@@ -34,11 +34,13 @@ from settlewatch.llm.rans import Block, FrequencyTable, decode, encode
 #: A block is closed by the document that brings it to this many ids.
 BLOCK_IDS = 1 << 20
 #: Words whose ids a worker remembers, twice over (some 150 bytes each).
-CACHED_WORDS = 450_000
+CACHED_WORDS = 300_000
 
 #: Lower-case letters that no tokenizer's normalisation changes.
 LETTERS = re.compile("[a-zßà-öø-ÿ]+")
 MARKS = ".,;:!?%$&*#|"
+BEFORE_MARK = re.compile(rb"([a-z])([.,;:!?%$&*#|])")
+LOWER = bytes(x + 32 if 65 <= x <= 90 else x for x in range(256))
 #: Byte-level vocabularies write bytes without a visible character as the characters from 256 on.
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
@@ -101,10 +103,19 @@ def text_encoder(tokenizer_file: str):
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    if _separable(tokenizer):
-        ids = WordIds(tokenizer)
-        return lambda text: b"".join(map(ids.__getitem__, text.encode().split()))
-    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    whole = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    if not _separable(tokenizer):
+        return whole
+    ids = WordIds(tokenizer)
+    special = [t.content.encode().translate(LOWER) for t in tokenizer.get_added_tokens_decoder().values()]
+
+    def by_word(text: str) -> bytes:
+        raw = text.encode().translate(LOWER)
+        if any(token in raw for token in special):
+            return whole(text)
+        return b"".join(map(ids.__getitem__, BEFORE_MARK.sub(rb"\1 \2", raw).split()))
+
+    return by_word
 
 
 def _encoded(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:

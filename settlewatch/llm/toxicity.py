@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlewatch.llm.common import cut, learning_sample, text_udf
+from settlewatch.llm.common import learning_sample, text_udf
 from settlewatch.llm.language import lower_words
 
 MAX_LABELS = 20_000
@@ -109,14 +109,22 @@ def fit_chain(row: np.ndarray, term: np.ndarray, labels: np.ndarray, terms: int,
     return models
 
 
+def _terms(text: Column, wanted: set[bytes] | None = None) -> Column:
+    """The terms of a text, or those of them that are wanted, as strings of one character per byte."""
+
+    def make():
+        terms = lambda text: text_terms(text) if wanted is None else text_terms(text) & wanted
+        return lambda texts: pa.array([[x.decode("latin-1") for x in terms(t.as_py())] for t in texts], pa.list_(pa.string()))
+
+    return text_udf("array<string>", make)(text)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS, max_terms: int = MAX_TERMS) -> ToxicityChain:
     """Learn ``labels`` (doc_id, toxic) from the texts of ``docs``, leaving out the held-out quarter."""
     known = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = F.broadcast(learning_sample(known, "doc_id", max_labels))
-    # As strings of one character per byte: Spark can hash those.
-    terms_of = text_udf("array<string>", lambda: lambda texts: pa.array([[x.decode("latin-1") for x in sorted(text_terms(t.as_py()))] for t in texts], pa.list_(pa.string())))
-    read = cut(docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "toxic", terms_of(F.col("text")).alias("terms")))
-    each = read.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("k")).filter("n >= 3")
+    read = docs.select("doc_id", "text").join(sample, "doc_id")
+    each = read.select("toxic", F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("k")).filter("n >= 3")
     total = read.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("k")).first()
     # How much more often a term stands in toxic texts than by chance, as a log-likelihood ratio.
     rate = F.lit(min(0.99, max(0.01, total["k"] / max(1, total["n"]))))
@@ -127,8 +135,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABEL
     terms = {t.encode("latin-1"): i for i, t in enumerate(chosen)}
     categories = [*CATEGORY_WORDS, "toxic"]
     listed = {bytes(w, "utf-8") for words in CATEGORY_WORDS.values() for w in words}
-    wanted = F.array(*[F.lit(t.decode("latin-1")) for t in sorted(listed | terms.keys())])
-    rows = read.select("doc_id", "toxic", F.array_intersect("terms", wanted).alias("terms")).orderBy("doc_id").toPandas()
+    rows = read.select("doc_id", "toxic", _terms(F.col("text"), listed | terms.keys()).alias("terms")).orderBy("doc_id").toPandas()
     held = [{t.encode("latin-1") for t in x} for x in rows["terms"]]
     toxic = rows["toxic"].to_numpy(np.float64)
     y = np.column_stack([*([t * any(w.encode() in h for w in words) for t, h in zip(toxic, held, strict=True)] for words in CATEGORY_WORDS.values()), toxic]) if len(rows) else np.zeros((0, len(categories)))

@@ -11,7 +11,7 @@ from settlewatch.llm.rans import FrequencyTable, decode, encode
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TEXTS = [
-    "The cat's paw, it's 1,234 times!! Don't", None, "", "  \n\t ", "Straße ÉCOLE İstanbul ΣΑΣ naïve été", "x" * 3000, "%%% ### a|b $$$word &amp; <|endoftext|>. end",
+    "The cat's paw, it's 1,234 times!! Don't", None, "", "  \n\t ", "Straße ÉCOLE İstanbul ΣΑΣ naïve été", "x" * 3000, "%%% ### a|b $$$word &amp; <|endoftext|>. end", "a <|ENDOFTEXT|> b. E\u0301, I\u0307. x|y",
     "tab\x0bfeed\x0cnext\x1cfs\x85nel\xa0nbsp em", "日本語 テキスト 🙂🙂 ok.", "word, word. word! (word) 'word' 'll 's", "The the THE tHe.", "á ́b",
 ]
 
