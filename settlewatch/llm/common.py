@@ -41,11 +41,30 @@ def learning_sample(labels: DataFrame, key: str, rows: int) -> DataFrame:
     return usable.orderBy(F.xxhash64(F.col(key), F.lit(7)), key).limit(rows)
 
 
-def text_udf(returns: str, make: Callable[[], Callable[[pa.Array], pa.Array]]):
-    """An Arrow function of one column; ``make`` prepares it once per task."""
+#: What a Python worker keeps from one task to the next.
+_kept: dict = {}
+
+
+def kept(key: str, make: Callable):
+    """The result of ``make``, made anew only if this worker's last task kept another."""
+    if key not in _kept:
+        free_kept()
+        _kept[key] = make()
+    return _kept[key]
+
+
+def free_kept() -> None:
+    """Give the memory of earlier work back; tasks that keep nothing themselves begin with this."""
+    _kept.clear()
+
+
+def text_udf(returns: str, make: Callable[[], Callable[[pa.Array], pa.Array]], keeps: bool = False):
+    """An Arrow function of one column; ``make`` prepares it once per task. ``keeps``: whether it uses ``kept``."""
 
     @F.arrow_udf(returns)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        if not keeps:
+            free_kept()
         work = make()
         for batch in batches:
             yield work(batch)

@@ -16,7 +16,6 @@ sorts first; repeated rows are all written; an empty table gives empty tables.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from collections.abc import Iterator
@@ -28,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from settlewatch.llm.common import cut, text_udf
+from settlewatch.llm.common import cut, free_kept, kept, text_udf
 from settlewatch.llm.rans import Block, FrequencyTable, decode, encode
 
 #: A block is closed by the document that brings it to this many ids.
@@ -96,7 +95,6 @@ def _separable(tokenizer) -> bool:
     )
 
 
-@functools.lru_cache(maxsize=1)
 def text_encoder(tokenizer_file: str):
     """A function from a text to its ids as bytes: each word once if the tokenizer allows it, else the whole text."""
     from tokenizers import Tokenizer
@@ -122,14 +120,14 @@ def _encoded(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """doc_id and zstd-compressed 16- or 32-bit ids of each document."""
 
     def make():
-        ids_of, end, pack = text_encoder(tokenizer_file), np.array([end_id], "<u4").tobytes(), zstandard.ZstdCompressor(level=1)
+        ids_of, end, pack = kept(tokenizer_file, lambda: text_encoder(tokenizer_file)), np.array([end_id], "<u4").tobytes(), zstandard.ZstdCompressor(level=1)
 
         def work(texts: pa.Array) -> pa.Array:
             return pa.array([pack.compress(_narrow(ids_of(t.as_py() or "") + end)) for t in texts], pa.binary())
 
         return work
 
-    return docs.select("doc_id", text_udf("binary", make)(F.col("text")).alias("ids"))
+    return docs.select("doc_id", text_udf("binary", make, keeps=True)(F.col("text")).alias("ids"))
 
 
 def _narrow(ids: bytes) -> bytes:
@@ -144,6 +142,7 @@ def _wide(packed: bytes) -> np.ndarray:
 
 def _frequencies(encoded: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         unpack, total = zstandard.ZstdDecompressor(), np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch["ids"]:
@@ -174,6 +173,7 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     spark.createDataFrame([(table.bits, table.freq.tolist())], "bits int, freq array<long>").coalesce(1).write.parquet(f"{path}/frequencies")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         part, unpack = TaskContext.get().partitionId(), zstandard.ZstdDecompressor()
         names, held, size, first, k = [], [], 0, 0, 0
 
@@ -228,6 +228,7 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
     table = read_frequencies(spark, path)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         slots = table.symbols()
         for batch in batches:
             for i in range(batch.num_rows):
