@@ -28,7 +28,7 @@ from settlewatch.functions.columns import (
     threshold_decision,
 )
 from settlewatch.functions.ranking import ordered_position
-from settlewatch.sources.tables import in_day_range
+from settlewatch.sources.tables import EXACT_CSV, in_day_range
 
 def _flagged() -> Column:
     return F.col("suspension_predicted") == 1
@@ -425,7 +425,7 @@ def export_detail_csv(detail: DataFrame, out_dir: str, start, end) -> str:
     """
     path = f"{out_dir.rstrip('/')}/high_risk_detail_{start}_{end}"
     renamed = detail.withColumnsRenamed(EXPORT_DISPLAY_NAMES)
-    renamed.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    renamed.coalesce(1).write.mode("overwrite").options(**EXACT_CSV).csv(path)
     return path
 
 

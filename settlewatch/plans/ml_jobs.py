@@ -22,7 +22,7 @@ from settlewatch.operators import evaluation as ev
 from settlewatch.operators import features as fe
 from settlewatch.operators import ml
 from settlewatch.session import new_run_dir
-from settlewatch.sources.tables import latest_trades, read_predictions, read_trades
+from settlewatch.sources.tables import EXACT_CSV, latest_trades, read_predictions, read_trades
 
 MODEL_CLASSES = {
     "logistic_regression": LogisticRegressionModel,
@@ -292,7 +292,7 @@ def score_trades(
 def write_predictions(predictions: DataFrame, out_dir: str) -> str:
     """Write the predictions file (CSV with header)."""
     path = f"{out_dir.rstrip('/')}/predictions_csv"
-    predictions.write.mode("overwrite").option("header", True).csv(path)
+    predictions.write.mode("overwrite").options(**EXACT_CSV).csv(path)
     return path
 
 
@@ -308,5 +308,5 @@ def score_new_trades(spark: SparkSession, base_dir: str, model_dir: str | None =
         model_dir = run.run_dir
     preds = score_trades(spark, read_trades(spark, base_dir), model_dir, start=start, end=end)
     write_predictions(preds, f"{model_dir}/scoring")
-    return spark.read.schema(preds.schema).option("header", True).csv(f"{model_dir}/scoring/predictions_csv")
+    return spark.read.schema(preds.schema).options(**EXACT_CSV).csv(f"{model_dir}/scoring/predictions_csv")
 

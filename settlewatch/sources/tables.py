@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 
 from settlewatch.functions.columns import parse_day
 
+#: Options for writing and reading CSV files that keep the spaces at the edges of texts.
+EXACT_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 TRADES_SCHEMA = T.StructType(
     [
         T.StructField("trade_reference", T.StringType()),

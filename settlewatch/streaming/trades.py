@@ -115,8 +115,8 @@ def start_trades_ingest(
 def staged_trades(spark: SparkSession, out_dir: str) -> DataFrame:
     """Staging table of the ingest stream: latest version per trade whose day parses (and is not too late)."""
     versions = spark.read.parquet(f"{out_dir}/versions").drop("batch_id")
-    latest = latest_version(versions, "trade_reference", F.col("received_at").desc())
-    return latest.filter(F.col("trade_day").isNotNull() & ~F.col("_late")).select(
+    accepted = versions.filter(F.col("trade_day").isNotNull() & ~F.col("_late"))
+    return latest_version(accepted, "trade_reference", F.col("received_at").desc()).select(
         "trade_reference", "trade_day", "trade_status", "trader_id", "security_id", "settlement_type",
         "settlement_amount", "received_at",
     )
