@@ -1,16 +1,10 @@
-"""MACD histogram over sorted sequence rows, for ``mapInPandas``.
+"""MACD histogram over sorted price series, for ``mapInPandas``.
 
-Rows arrive sorted by (security_id, _bucket, _kind, _ci, _d, trade_reference).
-Each (security_id, _bucket) group may start with carry rows (``_kind`` 0: the
-last prices before the bucket, oldest first, with ``_before`` = number of
-sequence rows before the bucket) followed by its own rows (``_kind`` 1). The
-exponential averages run over carry and own prices in order: the first price
-seeds each average, ``e = a*x + (1-a)*e'`` with ``a = 2/(span+1)``; the MACD
-(fast - slow) is defined from the 5th price and the signal (an average of the
-MACD seeded with the first defined MACD) from the 6th. A row's output is
-MACD - signal, or 0 when it is among the first 5 rows of its security. When
-the carry does not reach back to the first trade, the seed sits 96 rows back
-and its weight, at most (2/3)**92, is below double precision.
+Rows arrive series after series, each in order, with ``_n`` counting its prices
+from 1. The exponential averages start at the first price and follow
+``e = a*x + (1-a)*e'`` with ``a = 2/(span+1)``; the MACD (fast - slow) is defined
+from the 5th price and the signal, an average of the MACD, from the 6th. The
+result is MACD - signal, or 0 before that.
 """
 
 from __future__ import annotations
@@ -18,6 +12,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
@@ -27,38 +22,31 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FAST, SLOW, SIGNAL = 3, 5, 2
 
 
+def _average(values: np.ndarray, series: np.ndarray, span: int, before: float) -> np.ndarray:
+    """Exponential average of each series; series 0 goes on from the average ``before``, if it has one."""
+    goes_on = len(series) > 0 and series[0] == 0 and not np.isnan(before)
+    if goes_on:
+        values, series = np.r_[before, values], np.r_[0, series]
+    out = pd.Series(values).groupby(series).ewm(span=span, adjust=False).mean().to_numpy()
+    return out[1:] if goes_on else out
+
+
 def macd_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    a_f, a_s, a_g = 2.0 / (FAST + 1), 2.0 / (SLOW + 1), 2.0 / (SIGNAL + 1)
-    key = object()
-    j = before = own = 0
-    fast = slow = sig = 0.0
-    for pdf in batches:
-        refs, vals = [], []
-        secs = pdf["security_id"].tolist()
-        bks = pdf["_bucket"].tolist()
-        kinds = pdf["_kind"].tolist()
-        prices = pdf["trade_price"].tolist()
-        befores = pdf["_before"].tolist()
-        trade_refs = pdf["trade_reference"].tolist()
-        for i in range(len(secs)):
-            k = (secs[i], bks[i])
-            if k != key:
-                key, j, own = k, 0, 0
-                before = int(befores[i]) if kinds[i] == 0 else 0
-            x = prices[i]
-            j += 1
-            if j == 1:
-                fast = slow = x
-            else:
-                fast = a_f * x + (1.0 - a_f) * fast
-                slow = a_s * x + (1.0 - a_s) * slow
-            macd = fast - slow
-            if j == SLOW:
-                sig = macd
-            elif j > SLOW:
-                sig = a_g * macd + (1.0 - a_g) * sig
-            if kinds[i] == 1:
-                own += 1
-                refs.append(trade_refs[i])
-                vals.append(0.0 if before + own <= SLOW else macd - sig)
-        yield pd.DataFrame({"trade_reference": refs, "macd_diff": vals})
+    """``macd_diff`` of every row that is not a copy; a series may run over several batches."""
+    last_fast = last_slow = last_signal = np.nan
+    for rows in batches:
+        if rows.empty:
+            continue
+        n, price = rows["_n"].to_numpy(), rows["trade_price"].to_numpy()
+        series = (n == 1).cumsum()
+        fast = _average(price, series, FAST, last_fast)
+        slow = _average(price, series, SLOW, last_slow)
+        macd = fast - slow
+        defined = n >= SLOW
+        signal = np.full(len(n), np.nan)
+        if defined.any():
+            signal[defined] = _average(macd[defined], series[defined], SIGNAL, last_signal)
+        last_fast, last_slow, last_signal = fast[-1], slow[-1], signal[-1]
+        diff = np.where(n > SLOW, macd - signal, 0.0)
+        own = ~rows["_copy"].to_numpy()
+        yield pd.DataFrame({"trade_reference": rows["trade_reference"][own], "macd_diff": diff[own]})

@@ -116,7 +116,29 @@ def bucket_carry(
     )
 
 
-def array_mean(arr: Column) -> Column:
-    """Mean of a numeric array, NULL for an empty array."""
-    total = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
-    return F.try_divide(total, F.size(arr).cast("double"))
+def with_rows_before(ranged: DataFrame, key: str, order: Sequence[str], n: int) -> DataFrame:
+    """Repeat, in each range, the ``n`` rows that precede it in the sequence that goes on there.
+
+    ``ranged`` comes from ``range_buckets`` over (``key``, ``order``): contiguous
+    pieces of that order, so at most one sequence enters a range from the ones
+    before. The repeated rows have ``_copy`` true. Frames of up to ``n`` rows over
+    (``_range``, ``key``) then give every other row what a frame over its whole
+    sequence would, wherever the ranges are cut.
+    """
+    ends = ranged.groupBy("_range").agg(F.min(F.struct(key)).alias("first"), F.max(F.struct(key)).alias("last"))
+    # One or two keys per range: bounded by the number of ranges.
+    cut = (
+        ends.select("_range", F.explode(F.array_distinct(F.array("first", "last"))).alias("k"))
+        .groupBy("k")
+        .agg(F.count(F.lit(1)).alias("pieces"))
+        .filter(F.col("pieces") > 1)
+        .select(F.col(f"k.{key}").alias("_cut"))
+    )
+    values = [c for c in ranged.columns if c not in (key, "_range")]
+    across = ranged.join(F.broadcast(cut), F.col(key).eqNullSafe(F.col("_cut")), "left_semi")
+    copies = (
+        bucket_carry(across, [key], "_range", order, values, n)
+        .select(key, "_range", F.explode("_carry").alias("row"))
+        .select(key, "_range", "row.*", F.lit(True).alias("_copy"))
+    )
+    return ranged.withColumn("_copy", F.lit(False)).unionByName(copies)

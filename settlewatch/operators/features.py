@@ -11,11 +11,9 @@ Exchange plan (checked with ``explain``):
   pre-aggregated to one row per (participant, day) before any window, so a hot
   participant costs one small row per day; the result is joined back on
   (participant, day);
-* security sequences (5-row liquidity, RSI) are split into (security, day)
-  buckets: ROWS frames inside a bucket, plus a one-row-per-bucket carry of the
-  values just before it; the MACD runs one sorted pass per security, splitting
-  only securities above a row threshold by day; the global date order (price
-  and quantity change) uses ``trailing_values`` with day buckets;
+* security sequences (5-row liquidity, RSI, MACD) share one range-partitioned
+  pass over (security, day, reference), cut anywhere; the global date order
+  (price and quantity change) is cut the same way;
 * per-security and overall scalars (exchange frequency, fill mean) are small
   aggregates.
 """
@@ -36,17 +34,14 @@ from settlewatch.functions.columns import (
 )
 from settlewatch.functions.ema import macd_rows
 from settlewatch.functions.ranking import last_non_null_before, range_buckets
-from settlewatch.session import shared_dir
-from settlewatch.functions.sequences import bucket_carry, trailing_values
+from settlewatch.functions.sequences import trailing_values, with_rows_before
 
 HISTORY_DAYS = 5
 LIQUIDITY_ROWS = 5
 RSI_WINDOW = 5
-# Prices carried into a split sequence for the MACD averages: the seed's weight
-# after 96 rows, (1 - 2/(5+1))**96 < 2e-17, is below double precision.
-EMA_LOOKBACK = 96
-# A security with more trades than this is split by day for the MACD pass.
-HOT_SEQUENCE_ROWS = 200_000
+# Prices before a cut that the MACD averages need: the weight of older ones,
+# at most (1 - 2/(5+1))**96 < 2e-17, is below double precision.
+EMA_ROWS = 96
 RSI_EPSILON = 1e-10
 
 # Features in the order the model receives them.
@@ -175,167 +170,70 @@ def with_day_of_week(t: DataFrame) -> DataFrame:
     return t.withColumn("day_of_week", day_of_week("day"))
 
 
-SINGLE_BUCKET = "0001-01-01"
+SEQUENCE = ["_seq_day", "trade_reference"]
 
 
-def with_sequence_buckets(seq: DataFrame, day_col: str, hot_rows: int) -> DataFrame:
-    """Add ``_bucket``: the day for securities with more than ``hot_rows`` rows, one constant bucket otherwise.
+def _in_range():
+    return Window.partitionBy("_range", "security_id").orderBy(*SEQUENCE)
 
-    The hot list has at most rows / ``hot_rows`` entries and is broadcast.
-    """
-    hot = (
-        seq.groupBy("security_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
-        .select("security_id", F.lit(True).alias("_hot"))
-    )
-    return (
-        seq.join(F.broadcast(hot), on="security_id", how="left")
-        .withColumn("_bucket", F.when(F.col("_hot"), F.col(day_col)).otherwise(F.lit(SINGLE_BUCKET).cast("date")))
-        .drop("_hot")
-    )
 
+def security_sequences(t: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Trades in the order of their security, day (NULL last) and reference, cut into contiguous ranges.
 
-def _suffix_sums(values: Column, n: int) -> Column:
-    """Array whose element k (1-based k+1) is the sum of the last k values, k = 0..n."""
-    return F.array(
-        *[F.aggregate(F.slice(values, F.greatest(F.size(values) - k + 1, F.lit(1)), k), F.lit(0.0), lambda a, x: a + x) if k else F.lit(0.0)
-          for k in range(n + 1)]
+    Only the columns of the sequence features are kept. A busy security spreads
+    over many ranges, also within one day; the features repeat the few rows before
+    each cut (``with_rows_before``), so results do not depend on ``ranges``.
+    """
+    narrow = t.select(
+        "trade_reference", "security_id", "settlement_type", "settlement_amount", "trade_price", _sequence_day().alias("_seq_day")
     )
+    return range_buckets(narrow, ["security_id"], [F.col(c) for c in SEQUENCE], ranges)
 
 
-def with_liquidity_rolling(t: DataFrame, hot_rows: int = HOT_SEQUENCE_ROWS) -> DataFrame:
-    """``_rolling_5``: mean settlement amount of up to 5 preceding trades of the security.
-
-    Order per security: day (NULL last), then trade_reference; NULL on a
-    security's first row. A security is one bucket, or one bucket per day when
-    it has more than ``hot_rows`` trades. Inside a bucket a ROWS frame gives
-    the sum and count of the preceding amounts; the first rows of a bucket add
-    the last amounts of earlier buckets from the per-bucket carry table.
-    ``with_liquidity_fill`` turns the result into ``liquidite_volume_5j``.
-    """
-    n = LIQUIDITY_ROWS
-    seq = with_sequence_buckets(t.withColumn("_seq_day", _sequence_day()), "_seq_day", hot_rows)
-    part = ["security_id", "_bucket"]
-    order = ["_seq_day", "trade_reference"]
-    w = Window.partitionBy(*part).orderBy(*order)
-    frame = w.rowsBetween(-n, -1)
-    rows = (
-        seq.withColumn("_in_pos", F.row_number().over(w))
-        .withColumn("_in_sum", F.sum("settlement_amount").over(frame))
-        .withColumn("_in_cnt", F.count("settlement_amount").over(frame))
-    )
-    carry = bucket_carry(seq, ["security_id"], "_bucket", order, ["settlement_amount"], n)
-    carry = carry.select(
-        *part,
-        _suffix_sums(F.transform("_carry", lambda x: x["settlement_amount"]), n).alias("_csum"),
-        F.size("_carry").alias("_clen"),
-    )
-    used = F.least(F.greatest(F.lit(n + 1) - F.col("_in_pos"), F.lit(0)), F.coalesce(F.col("_clen"), F.lit(0)))
-    total = F.coalesce(F.col("_in_sum"), F.lit(0.0)) + F.coalesce(F.get(F.col("_csum"), used), F.lit(0.0))
-    return (
-        rows.join(carry, on=part, how="left")
-        .withColumn("_rolling_5", F.try_divide(total, (F.col("_in_cnt") + used).cast("double")))
-        .drop("_bucket", "_in_pos", "_in_sum", "_in_cnt", "_csum", "_clen")
-    )
+def liquidity_rolling(seq: DataFrame) -> DataFrame:
+    """``_rolling_5``: mean settlement amount of up to 5 preceding trades of the security, NULL on its first."""
+    rows = with_rows_before(seq.drop("settlement_type", "trade_price"), "security_id", SEQUENCE, LIQUIDITY_ROWS)
+    preceding = _in_range().rowsBetween(-LIQUIDITY_ROWS, -1)
+    return rows.withColumn("_rolling_5", F.avg("settlement_amount").over(preceding)).filter(~F.col("_copy"))
 
 
-def macd_table(t: DataFrame, hot_rows: int = HOT_SEQUENCE_ROWS) -> DataFrame:
-    """``(trade_reference, macd_diff)`` per security over the (day, reference) order of its trades.
+def macd_table(seq: DataFrame) -> DataFrame:
+    """``(trade_reference, macd_diff)`` of the price series of each security; 0 on rows without a price.
 
-    A security with more than ``hot_rows`` trades is split by day, each day
-    carrying the security's last 96 earlier prices; other securities form one
-    group each. The list of hot securities holds at most rows/``hot_rows``
-    entries, so it is broadcast. Groups are hash-partitioned, sorted, and the
-    exponential averages run once over each group's prices in a pandas batch
-    function (``settlewatch.functions.ema``).
+    Rows without a price leave the averages as they are. The averages run over
+    sorted rows in Arrow batches (``settlewatch.functions.ema``).
     """
-    seq = t.select("trade_reference", "security_id", "trade_price", _sequence_day().alias("_d"))
-    hot = (
-        seq.groupBy("security_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
-        .select("security_id", F.lit(True).alias("_hot"))
+    prices = seq.filter(F.col("trade_price").isNotNull()).drop("settlement_type", "settlement_amount")
+    rows = with_rows_before(prices, "security_id", SEQUENCE, EMA_ROWS)
+    ordered = rows.withColumn("_n", F.row_number().over(_in_range())).sortWithinPartitions("_range", "security_id", *SEQUENCE)
+    macd = ordered.select("trade_reference", "trade_price", "_n", "_copy").mapInPandas(
+        macd_rows, "trade_reference string, macd_diff double"
     )
-    seq = seq.join(F.broadcast(hot), on="security_id", how="left").withColumn(
-        "_bucket", F.when(F.col("_hot"), F.col("_d"))
-    )
-    hot_rows_df = seq.filter(F.col("_hot"))
-    carry = bucket_carry(hot_rows_df, ["security_id"], "_bucket", ["trade_reference"], ["trade_price"], EMA_LOOKBACK)
-    carry_rows = carry.select(
-        "security_id", "_bucket", "_before", F.posexplode(F.transform("_carry", lambda x: x["trade_price"])).alias("_ci", "trade_price")
-    ).select(
-        "security_id", "_bucket", F.lit(0).alias("_kind"), "_ci", F.lit(None).cast("date").alias("_d"),
-        F.lit(None).cast("string").alias("trade_reference"), "trade_price", "_before",
-    )
-    own_rows = seq.select(
-        "security_id", "_bucket", F.lit(1).alias("_kind"), F.lit(None).cast("int").alias("_ci"), "_d",
-        "trade_reference", "trade_price", F.lit(0).cast("bigint").alias("_before"),
-    )
-    ordered = (
-        own_rows.unionByName(carry_rows)
-        .repartition("security_id", "_bucket")
-        .sortWithinPartitions("security_id", "_bucket", "_kind", "_ci", "_d", "trade_reference")
-    )
-    return ordered.mapInPandas(macd_rows, "trade_reference string, macd_diff double")
-
-
-def with_macd(t: DataFrame, hot_rows: int = HOT_SEQUENCE_ROWS) -> DataFrame:
-    """``macd_diff`` added to every trade."""
-    return t.join(macd_table(t, hot_rows), on="trade_reference", how="left")
+    unpriced = seq.filter(F.col("trade_price").isNull())
+    return macd.unionByName(unpriced.select("trade_reference", F.lit(0.0).alias("macd_diff")))
 
 
-def with_liquidity_and_macd(t: DataFrame) -> DataFrame:
-    """Liquidity rolling part and MACD histogram (see the two functions above)."""
-    return with_macd(with_liquidity_rolling(t))
+def rsi_table(seq: DataFrame) -> DataFrame:
+    """``(trade_reference, rsi_5)`` over the buy-side (XRVP) prices of each security; NULL on other rows.
 
-
-def with_rsi(t: DataFrame, hot_rows: int = HOT_SEQUENCE_ROWS) -> DataFrame:
-    """``rsi_5`` over the buy-side (XRVP) price series of each security; NULL on other rows.
-
-    Order per security: day (NULL last), then trade_reference. delta = price -
-    previous price of the series; gain/loss = its positive/negative part (NULL
-    on the first row); their means over the current and 4 previous rows feed
-    ``100 - 100 / (1 + gain / (loss + 1e-10))``. A security's buy rows are one
-    bucket, or one bucket per day above ``hot_rows``; inside a bucket ROWS
-    frames give sums and counts, and a bucket's first rows take the previous
-    price and the earlier gains and losses from the carry table.
+    delta = price - previous price of the series; gain/loss = its positive/negative
+    part (NULL where the delta is). Their means over the current and 4 previous
+    rows feed ``100 - 100 / (1 + gain / (loss + 1e-10))``.
     """
-    n = RSI_WINDOW
-    buys = with_sequence_buckets(
-        t.filter(F.col("settlement_type") == BUY_SIDE).withColumn("_rsi_day", _sequence_day()), "_rsi_day", hot_rows
-    )
-    others = t.filter(~F.coalesce(F.col("settlement_type") == BUY_SIDE, F.lit(False)))
-    part = ["security_id", "_bucket"]
-    order = ["_rsi_day", "trade_reference"]
-    w = Window.partitionBy(*part).orderBy(*order)
-    carry = bucket_carry(buys, ["security_id"], "_bucket", order, ["trade_price"], n)
-    prices = F.transform("_carry", lambda x: x["trade_price"])
-    later, earlier = F.slice(prices, 2, n), F.slice(prices, 1, F.greatest(F.size(prices) - 1, F.lit(0)))
-    deltas = F.zip_with(later, earlier, lambda b, a: b - a)
-    carry = carry.select(
-        *part,
-        F.get(prices, F.size(prices) - 1).alias("_last_price"),
-        _suffix_sums(F.transform(deltas, lambda d: F.greatest(d, F.lit(0.0))), n - 1).alias("_cgain"),
-        _suffix_sums(F.transform(deltas, lambda d: F.greatest(-d, F.lit(0.0))), n - 1).alias("_closs"),
-        F.size(deltas).alias("_clen"),
-    )
-    rows = buys.withColumn("_in_pos", F.row_number().over(w)).withColumn("_lag", F.lag("trade_price").over(w))
-    joined = rows.join(carry, on=part, how="left")
-    delta = F.col("trade_price") - F.coalesce(F.col("_lag"), F.col("_last_price"))
-    frame = w.rowsBetween(-(n - 1), 0)
-    stats = (
-        joined.withColumn("_gain", F.when(delta > 0, delta).when(delta.isNotNull(), F.lit(0.0)))
-        .withColumn("_loss", F.when(delta < 0, -delta).when(delta.isNotNull(), F.lit(0.0)))
-        .withColumn("_gsum", F.sum("_gain").over(frame))
-        .withColumn("_lsum", F.sum("_loss").over(frame))
-        .withColumn("_gcnt", F.count("_gain").over(frame))
-    )
-    used = F.least(F.greatest(F.lit(n) - F.col("_in_pos"), F.lit(0)), F.coalesce(F.col("_clen"), F.lit(0)))
-    cnt = (F.col("_gcnt") + used).cast("double")
-    gain = F.try_divide(F.coalesce(F.col("_gsum"), F.lit(0.0)) + F.coalesce(F.get(F.col("_cgain"), used), F.lit(0.0)), cnt)
-    loss = F.try_divide(F.coalesce(F.col("_lsum"), F.lit(0.0)) + F.coalesce(F.get(F.col("_closs"), used), F.lit(0.0)), cnt)
+    buy = F.coalesce(F.col("settlement_type") == BUY_SIDE, F.lit(False))
+    rows = with_rows_before(seq.filter(buy).drop("settlement_type", "settlement_amount"), "security_id", SEQUENCE, RSI_WINDOW)
+    delta = F.col("_delta")
+    recent = _in_range().rowsBetween(-(RSI_WINDOW - 1), 0)
+    gain = F.avg(F.when(delta.isNotNull(), F.greatest(delta, F.lit(0.0)))).over(recent)
+    loss = F.avg(F.when(delta.isNotNull(), F.greatest(-delta, F.lit(0.0)))).over(recent)
     rsi = F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + gain / (loss + F.lit(RSI_EPSILON)))
-    scored = stats.withColumn("rsi_5", rsi).drop(
-        "_rsi_day", "_bucket", "_in_pos", "_lag", "_last_price", "_cgain", "_closs", "_clen", "_gain", "_loss", "_gsum", "_lsum", "_gcnt"
+    scored = (
+        rows.withColumn("_delta", F.col("trade_price") - F.lag("trade_price").over(_in_range()))
+        .withColumn("rsi_5", rsi)
+        .filter(~F.col("_copy"))
+        .select("trade_reference", "rsi_5")
     )
-    return scored.unionByName(others.withColumn("rsi_5", F.lit(None).cast("double")))
+    return scored.unionByName(seq.filter(~buy).select("trade_reference", F.lit(None).cast("double").alias("rsi_5")))
 
 
 def with_liquidity_fill(t: DataFrame) -> DataFrame:
@@ -364,19 +262,17 @@ def with_liquidity_fill(t: DataFrame) -> DataFrame:
     )
 
 
-def liquidity_table(t: DataFrame) -> DataFrame:
+def liquidity_table(seq: DataFrame) -> DataFrame:
     """``(trade_reference, liquidite_volume_5j, moyenne_volume_5j)``.
 
-    The rolling means are computed once into a narrow frame that is
-    checkpointed to the shared folder; the fill reads it three times (mean,
-    last value per security, rows).
+    The rolling means are checkpointed to the shared folder, since the fill reads
+    them three times (mean, last value per security, rows).
     """
-    shared_dir(t.sparkSession)
-    rolling = with_liquidity_rolling(t).select("trade_reference", "security_id", "_seq_day", "_rolling_5").checkpoint(eager=True)
+    rolling = liquidity_rolling(seq).select("trade_reference", "security_id", "_seq_day", "_rolling_5").checkpoint(eager=True)
     return with_liquidity_fill(rolling).select("trade_reference", "liquidite_volume_5j", "moyenne_volume_5j")
 
 
-def with_prior_row_changes(t: DataFrame) -> DataFrame:
+def prior_row_changes(t: DataFrame) -> DataFrame:
     """``taux_changement_prix`` / ``taux_changement_volume`` vs the previous trade in global (day, reference) order.
 
     current / previous - 1; 0 on the first row, where the previous value is 0,
@@ -384,6 +280,7 @@ def with_prior_row_changes(t: DataFrame) -> DataFrame:
     contiguous pieces; the previous row of a piece's first trade comes from
     the small one-row-per-piece table.
     """
+    t = t.select("trade_reference", "day", "trade_price", "trade_quantity")
     dated = t.filter(F.col("day").isNotNull())
     undated = t.filter(F.col("day").isNull())
     # Contiguous ranges of the global order are the buckets, so a large day is split too.
@@ -399,8 +296,9 @@ def with_prior_row_changes(t: DataFrame) -> DataFrame:
         .withColumn("taux_changement_volume", change("trade_quantity", "trade_quantity"))
         .drop("_prev", "_pos")
     )
-    return changed.unionByName(
-        undated.withColumn("taux_changement_prix", F.lit(0.0)).withColumn("taux_changement_volume", F.lit(0.0))
+    changes = ["trade_reference", "taux_changement_prix", "taux_changement_volume"]
+    return changed.select(changes).unionByName(
+        undated.select("trade_reference", *[F.lit(0.0).alias(c) for c in changes[1:]])
     )
 
 
@@ -415,12 +313,13 @@ def engineer_features(t: DataFrame) -> DataFrame:
     base = with_day_of_week(with_price_transforms(with_market_ratio(with_cutoff_flag(t))))
     base = with_exchange_frequency(base)
     key = "trade_reference"
+    seq = security_sequences(t)
     families = [
         with_participant_features(t).select(key, "daily_activity", "buyer_historical_suspens", "vendeur_historique_suspens"),
-        liquidity_table(t),
-        macd_table(t),
-        with_rsi(t).select(key, "rsi_5"),
-        with_prior_row_changes(t).select(key, "taux_changement_prix", "taux_changement_volume"),
+        liquidity_table(seq),
+        macd_table(seq),
+        rsi_table(seq),
+        prior_row_changes(t),
     ]
     out = base
     for fam in families:

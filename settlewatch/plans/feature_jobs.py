@@ -51,23 +51,22 @@ def instruction_market_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def security_liquidity_5(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean amount of the five preceding trades of the security, with carry-forward and mean fill."""
-    return fe.liquidity_table(_trades(spark, base_dir))
+    return fe.liquidity_table(fe.security_sequences(_trades(spark, base_dir)))
 
 
 def security_rsi_5(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five-period RSI of buy-side prices per security."""
-    return fe.with_rsi(_trades(spark, base_dir)).select("trade_reference", "rsi_5")
+    return fe.rsi_table(fe.security_sequences(_trades(spark, base_dir)))
 
 
 def security_macd_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fast MACD histogram (3/5/2) of trade prices per security."""
-    return fe.macd_table(_trades(spark, base_dir))
+    return fe.macd_table(fe.security_sequences(_trades(spark, base_dir)))
 
 
 def prior_row_change_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price and quantity change versus the previous trade in global date order."""
-    t = fe.with_prior_row_changes(_trades(spark, base_dir))
-    return t.select("trade_reference", "taux_changement_prix", "taux_changement_volume")
+    return fe.prior_row_changes(_trades(spark, base_dir))
 
 
 def price_log_and_quantity_ratio(spark: SparkSession, base_dir: str) -> DataFrame:

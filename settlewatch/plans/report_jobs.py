@@ -154,7 +154,7 @@ def feature_signals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def liquidity_vs_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per security: mean liquidity against mean score and flagged count."""
-    liq = fe.liquidity_table(_lt(spark, base_dir))
+    liq = fe.liquidity_table(fe.security_sequences(_lt(spark, base_dir)))
     return rp.liquidity_vs_risk(_sv(spark, base_dir), liq)
 
 

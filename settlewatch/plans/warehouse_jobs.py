@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from settlewatch.functions.columns import OPEN_STATUS, is_suspension, parse_day, require_columns
+from settlewatch.functions.columns import OPEN_STATUS, is_suspension, parse_day, require_columns, risk_label
 from settlewatch.operators import features as fe
 from settlewatch.operators import views
 from settlewatch.operators import warehouse as wh
+from settlewatch.operators.scores import SCORE_COLUMNS, rescore_fact, score_history
 from settlewatch.session import new_run_dir
 from settlewatch.sources.tables import (
     PREDICTIONS_SCHEMA,
@@ -267,7 +268,8 @@ def participant_daily_risk_view(spark: SparkSession, base_dir: str) -> DataFrame
 def security_daily_heatmap_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per security and day counts, mean score, RSI and liquidity."""
     lt, sv, master = _inputs(spark, base_dir)
-    feats = fe.with_rsi(lt).select("trade_reference", "rsi_5").join(fe.liquidity_table(lt), on="trade_reference", how="left")
+    seq = fe.security_sequences(lt)
+    feats = fe.rsi_table(seq).join(fe.liquidity_table(seq), on="trade_reference", how="left")
     return views.security_daily_heatmap(wh.fact_rows_in_memory(lt, sv), wh.security_dimension_in_memory(lt, master), feats)
 
 
@@ -308,69 +310,13 @@ def incremental_refresh_days(spark: SparkSession, base_dir: str, since: str = "2
     )
 
 
-def final_score_state(rows: DataFrame, seed_first: bool) -> DataFrame:
-    """Per trade, the score left after applying its score rows in ``predicted_at`` order.
-
-    A row with a NULL probability changes nothing; a row with the probability
-    already stored changes nothing. So the final probability is the last
-    non-NULL one, and the stored run (model version, time, decision) is the
-    earliest row of the last stretch of non-NULL rows carrying that value.
-    With ``seed_first`` the state starts from the trade's earliest row (NULL
-    score included); otherwise it starts empty. ``updated`` tells whether the
-    final state differs from the start. Works per trade with window
-    aggregates, never collecting a trade's rows.
-    """
-    p = F.col("suspension_probability")
-    by_ref = Window.partitionBy("trade_reference")
-    nn = p.isNotNull()
-    last_value = F.max_by(F.when(nn, p), F.when(nn, F.col("predicted_at"))).over(by_ref)
-    r = rows.withColumn("_v", last_value)
-    last_diff = F.max(F.when(nn & (p != F.col("_v")), F.col("predicted_at"))).over(by_ref)
-    r = r.withColumn("_last_diff", last_diff)
-    in_final_run = nn & (F.col("_last_diff").isNull() | (F.col("predicted_at") > F.col("_last_diff")))
-    r = r.withColumn("_start", F.min(F.when(in_final_run, F.col("predicted_at"))).over(by_ref))
-    r = r.withColumn("_first", F.min("predicted_at").over(by_ref))
-    first = r.filter(F.col("predicted_at") == F.col("_first")).select(
-        "trade_reference",
-        F.col("suspension_probability").alias("f_p"),
-        F.col("suspension_predicted").alias("f_d"),
-        F.col("model_version").alias("f_m"),
-        F.col("predicted_at").alias("f_t"),
-    )
-    start = r.filter(F.col("predicted_at") == F.col("_start")).select(
-        "trade_reference",
-        F.col("suspension_probability").alias("s_p"),
-        F.col("suspension_predicted").alias("s_d"),
-        F.col("model_version").alias("s_m"),
-        F.col("predicted_at").alias("s_t"),
-    )
-    refs = rows.select("trade_reference").distinct()
-    j = refs.join(first, "trade_reference", "left").join(start, "trade_reference", "left")
-    if seed_first:
-        # The earliest row is the start; when its value already equals the final one the final run began there.
-        keep_first = F.col("s_p").isNull() | (F.col("f_t") == F.col("s_t"))
-        out = j.select(
-            "trade_reference",
-            F.when(F.col("s_p").isNull(), F.col("f_p")).otherwise(F.col("s_p")).alias("suspension_probability"),
-            F.when(keep_first, F.col("f_d")).otherwise(F.col("s_d")).alias("suspension_predicted"),
-            F.when(keep_first, F.col("f_m")).otherwise(F.col("s_m")).alias("model_version"),
-            F.when(keep_first, F.col("f_t")).otherwise(F.col("s_t")).alias("predicted_at"),
-            (~keep_first).alias("updated"),
-        )
-        return out
-    return j.filter(F.col("s_p").isNotNull()).select(
-        "trade_reference",
-        F.col("s_p").alias("suspension_probability"),
-        F.col("s_d").alias("suspension_predicted"),
-        F.col("s_m").alias("model_version"),
-        F.col("s_t").alias("predicted_at"),
-    )
-
-
 def rescore_fact_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fact scores after applying every later scoring run to the first-run scores."""
-    lt = wh.dated_trades(latest_trades(read_trades(spark, base_dir)))
-    preds = read_predictions(spark, base_dir).dropDuplicates(["trade_reference", "predicted_at"])
-    rows = preds.join(lt.select("trade_reference"), on="trade_reference", how="left_semi")
-    return final_score_state(rows, seed_first=True)
-
+    """Fact scores after applying every later scoring run to fact rows loaded with each trade's first run."""
+    lt = latest_trades(read_trades(spark, base_dir))
+    history = score_history(read_predictions(spark, base_dir))
+    loaded_at = F.lit("1970-01-01").cast("timestamp")
+    first = history.select("trade_reference", "first.*").withColumn("risk_label", risk_label("suspension_predicted"))
+    fact = wh.fact_rows_in_memory(lt, first, loaded_at)
+    return rescore_fact(fact, history, F.current_timestamp()).select(
+        "trade_reference", *SCORE_COLUMNS, (F.col("_updated_at") > loaded_at).alias("updated")
+    )

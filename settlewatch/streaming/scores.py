@@ -1,41 +1,24 @@
 """Structured Streaming upsert of scoring-run rows into the fact table's prediction columns.
 
-Score rows land as files (oldest runs first). Each row is matched to the known
-trades (a stream-static join with the fact keys); rows of unknown trades are
-counted and ignored. Per trade, the state store keeps the stored run
-(probability, decision, model version, time) and the time of the last row
-applied. A row changes the stored run only when its probability is non-NULL
-and differs from the stored one, so an equal re-score keeps the earlier run.
-Each change is written with the batch's ``_updated_at``; unchanged trades are
-not written. The fact scores are the latest change per trade
-(``stream_scores``).
+Score rows land as files. Each micro-batch is matched to the known trades and
+appended to a log with the time it was applied; rows of unknown trades are kept
+apart and counted. The fact scores are the log applied in ``predicted_at`` order
+(``stream_scores``): a row changes its trade only when its probability is
+non-NULL and differs from the one before, so an equal re-score keeps the earlier
+run and its ``_updated_at``. Files may land in any order and at any delay.
+
+Every batch overwrites its own ``batch_id=N`` folder, so a replayed batch
+does not apply twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from settlewatch.sources.tables import PREDICTIONS_SCHEMA, latest_version
-from settlewatch.streaming.trades import start_with_state_partitions
 
-# The per-trade state functions run in Python workers; shipping this module by
-# value lets them run where the package is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-OUTPUT_SCHEMA = (
-    "trade_reference string, kind string, suspension_probability double, suspension_predicted int, "
-    "model_version string, predicted_us long, unknown_rows long"
-)
-STATE_SCHEMA = "probability double, predicted int, model_version string, predicted_us long, last_us long"
+from settlewatch.operators.scores import SCORE_COLUMNS, score_history
+from settlewatch.sources.tables import PREDICTIONS_SCHEMA
 
 
 def score_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -46,37 +29,6 @@ def score_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
     )
 
 
-def _apply_scores(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(pdfs))
-    ref = key[0]
-    if not rows["known"].any():
-        yield pd.DataFrame(
-            [{"trade_reference": ref, "kind": "unknown", "suspension_probability": None, "suspension_predicted": None,
-              "model_version": None, "predicted_us": None, "unknown_rows": len(rows)}]
-        )
-        return
-    rows = rows.drop_duplicates(subset=["predicted_us"]).sort_values("predicted_us")
-    cur = list(state.get) if state.exists else [None, None, None, None, None]
-    changed = False
-    for r in rows.itertuples(index=False):
-        if cur[4] is not None and r.predicted_us <= cur[4]:
-            continue
-        cur[4] = int(r.predicted_us)
-        p = r.suspension_probability
-        if p is None or pd.isna(p):
-            continue
-        if cur[0] is None or float(p) != cur[0]:
-            d = r.suspension_predicted
-            cur[:4] = [float(p), None if pd.isna(d) else int(d), r.model_version, int(r.predicted_us)]
-            changed = True
-    state.update(tuple(cur))
-    if changed:
-        yield pd.DataFrame(
-            [{"trade_reference": ref, "kind": "change", "suspension_probability": cur[0], "suspension_predicted": cur[1],
-              "model_version": cur[2], "predicted_us": cur[3], "unknown_rows": 0}]
-        )
-
-
 def start_score_upsert(
     spark: SparkSession,
     landing_dir: str,
@@ -84,58 +36,36 @@ def start_score_upsert(
     out_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the score upsert stream (available-now trigger) against the known trade keys."""
     keys = fact_keys.select("trade_reference").distinct().withColumn("known", F.lit(True))
     rows = (
         score_stream(spark, landing_dir, max_files_per_trigger)
+        .select("trade_reference", *SCORE_COLUMNS)
         .join(keys, on="trade_reference", how="left")
-        .select(
-            "trade_reference",
-            F.coalesce(F.col("known"), F.lit(False)).alias("known"),
-            "suspension_probability",
-            "suspension_predicted",
-            "model_version",
-            F.unix_micros("predicted_at").alias("predicted_us"),
-        )
-    )
-    out = rows.groupBy("trade_reference").applyInPandasWithState(
-        _apply_scores, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        .fillna(False, ["known"])
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumn("_updated_at", F.current_timestamp()).withColumn("batch_id", F.lit(batch_id))
-        stamped.filter(F.col("kind") == "change").drop("kind", "unknown_rows").write.mode("overwrite").parquet(
-            f"{out_dir}/changes/batch_id={batch_id}"
+        batch.withColumn("_updated_at", F.current_timestamp()).write.mode("overwrite").parquet(
+            f"{out_dir}/scores/batch_id={batch_id}"
         )
-        stamped.filter(F.col("kind") == "unknown").agg(F.coalesce(F.sum("unknown_rows"), F.lit(0)).alias("unknown_rows")).write.mode(
-            "overwrite"
-        ).parquet(f"{out_dir}/unknown/batch_id={batch_id}")
 
-    return start_with_state_partitions(
-        spark,
-        state_partitions,
-        lambda: out.writeStream.foreachBatch(write_batch)
+    return (
+        rows.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start(),
+        .start()
     )
 
 
 def stream_scores(spark: SparkSession, fact_keys: DataFrame, out_dir: str) -> DataFrame:
-    """Prediction columns of every fact trade after the stream: its latest change, NULL when never scored."""
-    changes = spark.read.parquet(f"{out_dir}/changes")
-    latest = latest_version(changes, "trade_reference", F.col("batch_id").desc()).select(
-        "trade_reference",
-        "suspension_probability",
-        "suspension_predicted",
-        "model_version",
-        F.timestamp_micros("predicted_us").alias("predicted_at"),
-    )
-    return fact_keys.select("trade_reference").join(latest, on="trade_reference", how="left")
+    """Prediction columns of every fact trade after the stream, NULL when never scored."""
+    applied = spark.read.parquet(f"{out_dir}/scores").filter("known")
+    scores = score_history(applied, "_updated_at").select("trade_reference", "stored.*")
+    return fact_keys.select("trade_reference").join(scores, on="trade_reference", how="left")
 
 
 def unknown_score_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows of the stream that named no known trade."""
-    return spark.read.parquet(f"{out_dir}/unknown").agg(F.sum("unknown_rows").cast("bigint").alias("unknown_rows"))
+    return spark.read.parquet(f"{out_dir}/scores").filter("NOT known").agg(F.count(F.lit(1)).alias("unknown_rows"))

@@ -1,60 +1,33 @@
 """Structured Streaming jobs over trade files landing in a folder.
 
-* ``start_trades_ingest``: typed stream (declared schema), exact re-deliveries
-  dropped within the lateness window, every micro-batch appended to a version
-  log and its unparseable rows to a quarantine. The staging table is the latest
-  version of each trade in the log (``staged_trades``), so a later version
-  replaces an earlier one and an unparseable latest version hides the trade.
-* ``start_daily_kpi``: per-trade state (its latest version) in the state store;
-  each change emits a retraction of the old version's day counts and an
-  insertion of the new ones. The daily KPIs are the sums of these deltas.
-
-Exactly once: the checkpoint records which files and state belong to each
-batch, and every batch writes its own ``batch_id=N`` folder with overwrite, so
-a batch replayed after a failure rewrites the same folder instead of adding
-rows twice.
+* ``start_trades_ingest``: typed stream (declared schema); every micro-batch is
+  appended to a version log and its unparseable rows to a quarantine. The
+  staging table is the latest valid version of each trade in the log
+  (``staged_trades``), so re-deliveries count once, whenever they arrive.
+* ``start_daily_kpi``: every batch compares its trades with their latest
+  versions so far and writes what each day gains and loses. The daily KPIs are
+  the sums of these differences (``daily_kpis``).
+
+No row is too late: nothing expires, and files may land in any order.
+
+Exactly once: the checkpoint records which files belong to each batch, and every
+batch writes its own ``batch_id=N`` folder with overwrite and reads only folders
+of earlier batches, so a batch replayed after a failure writes the same rows again
+instead of adding them twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-import sys
-
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from settlewatch.functions.columns import FAILURE_STATUSES, OPEN_STATUS, SETTLED_STATUS, parse_day
 from settlewatch.sources.tables import TRADES_SCHEMA, latest_version
 
-# The per-trade state functions run in Python workers; shipping this module by
-# value lets them run where the package is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-LATENESS = "15 days"
-LATENESS_MS = 15 * 24 * 3600 * 1000
-
-
-def start_with_state_partitions(spark: SparkSession, state_partitions: int | None, start):
-    """Start a stream with ``state_partitions`` shuffle partitions for its state store.
-
-    A stateful query fixes its number of state partitions at its first start
-    (it is kept in the checkpoint), taken from ``spark.sql.shuffle.partitions``;
-    this sets that value for the start only and restores the session setting.
-    """
-    if state_partitions is None:
-        return start()
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
-    try:
-        return start()
-    finally:
-        spark.conf.set(key, old)
+# Batches between two snapshots of all trades' latest versions.
+SNAPSHOT_BATCHES = 20
+VERSION_SCHEMA = "trade_reference string, version struct<received_at: timestamp, trade_day: date, trade_status: string>"
 
 
 def trade_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -80,7 +53,6 @@ def start_trades_ingest(
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
     max_late_days: int | None = None,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the ingest stream; it processes the files present and stops (available-now trigger).
 
@@ -89,75 +61,66 @@ def start_trades_ingest(
     """
     rows = (
         trade_stream(spark, landing_dir, max_files_per_trigger)
-        .withWatermark("received_at", LATENESS)
-        .dropDuplicatesWithinWatermark(["trade_reference", "received_at"])
         .withColumn("trade_day", parse_day("trade_date"))
+        .withColumn("_late", _late(max_late_days))
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_late", _late(max_late_days)).write.mode("overwrite").parquet(f"{out_dir}/versions/batch_id={batch_id}")
-        bad = batch.filter(F.col("trade_day").isNull() | _late(max_late_days)).select(
+        good = F.col("trade_day").isNotNull() & ~F.col("_late")
+        batch.filter(good).drop("_late").write.mode("overwrite").parquet(f"{out_dir}/versions/batch_id={batch_id}")
+        bad = batch.filter(~good).select(
             *TRADES_SCHEMA.fieldNames(),
-            F.when(F.col("trade_day").isNull(), "unparseable trade_date").otherwise("later than 15 days").alias("reason"),
+            F.when(F.col("trade_day").isNull(), "unparseable trade_date")
+            .otherwise(f"received more than {max_late_days} days after the trade day")
+            .alias("reason"),
         )
         bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
 
-    return start_with_state_partitions(
-        spark,
-        state_partitions,
-        lambda: rows.writeStream.foreachBatch(write_batch)
+    return (
+        rows.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start(),
+        .start()
     )
 
 
 def staged_trades(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Staging table of the ingest stream: latest version per trade whose day parses (and is not too late)."""
+    """Staging table of the ingest stream: latest accepted version of each trade."""
     versions = spark.read.parquet(f"{out_dir}/versions").drop("batch_id")
-    accepted = versions.filter(F.col("trade_day").isNotNull() & ~F.col("_late"))
-    return latest_version(accepted, "trade_reference", F.col("received_at").desc()).select(
+    return latest_version(versions, "trade_reference", F.col("received_at").desc()).select(
         "trade_reference", "trade_day", "trade_status", "trader_id", "security_id", "settlement_type",
         "settlement_amount", "received_at",
     )
 
 
-DELTA_SCHEMA = "trade_day date, total long, actual long, settled long, open long"
-STATE_SCHEMA = "received_us long, trade_day date, trade_status string"
-
-
-def _counts(day, status, sign: int) -> dict:
-    failed = status in FAILURE_STATUSES
-    return {
-        "trade_day": day,
-        "total": sign,
-        "actual": sign if failed else 0,
-        "settled": sign if failed or status == SETTLED_STATUS else 0,
-        "open": sign if status == OPEN_STATUS else 0,
-    }
-
-
-def _version_deltas(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep each trade's latest version; emit -1 for the replaced version's day and +1 for the new one."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    batch = pd.concat(list(pdfs))
-    newest = batch.sort_values("received_us").iloc[-1]
-    old = state.get if state.exists else None
-    if old is not None and newest["received_us"] <= old[0]:
-        return
-    out = []
-    if old is not None and old[1] is not None:
-        out.append(_counts(old[1], old[2], -1))
-    day = newest["trade_day"]
-    if day is not None and not pd.isna(day):
-        out.append(_counts(day, newest["trade_status"], 1))
-    status = newest["trade_status"]
-    state.update((int(newest["received_us"]), None if day is None or pd.isna(day) else day, None if pd.isna(status) else status))
-    state.setTimeoutTimestamp(int(newest["received_us"] // 1000) + LATENESS_MS)
-    if out:
-        yield pd.DataFrame(out, columns=["trade_day", "total", "actual", "settled", "open"])
+def _latest_versions(rows: DataFrame) -> DataFrame:
+    """Greatest version of each trade: by time received, then by day and status, so order never matters."""
+    return rows.groupBy("trade_reference").agg(F.max("version").alias("version"))
+
+
+def _versions_before(spark: SparkSession, out_dir: str, batch_id: int, snapshot_end: int) -> DataFrame:
+    """Versions known before a batch: the snapshot of the batches before ``snapshot_end`` and the changes since."""
+    known = spark.createDataFrame([], VERSION_SCHEMA)
+    if batch_id > snapshot_end:
+        changes = spark.read.parquet(f"{out_dir}/changes")
+        recent = changes.filter((F.col("batch_id") >= snapshot_end) & (F.col("batch_id") < batch_id))
+        known = known.unionByName(recent.select("trade_reference", "version"))
+    if snapshot_end:
+        known = known.unionByName(spark.read.parquet(f"{out_dir}/snapshots/before={snapshot_end}"))
+    return known
+
+
+def _day_counts(version: str, sign: int) -> Column:
+    """What one trade version adds to (or takes from) its day."""
+    status = F.coalesce(F.col(f"{version}.trade_status"), F.lit(""))
+    failed = status.isin(*FAILURE_STATUSES)
+    return F.struct(
+        F.col(f"{version}.trade_day").alias("trade_day"),
+        F.lit(sign).alias("total"),
+        (failed.cast("int") * sign).alias("actual"),
+        ((failed | (status == SETTLED_STATUS)).cast("int") * sign).alias("settled"),
+        ((status == OPEN_STATUS).cast("int") * sign).alias("open"),
+    )
 
 
 def start_daily_kpi(
@@ -166,35 +129,47 @@ def start_daily_kpi(
     out_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the daily KPI stream (available-now trigger); deltas land in ``out_dir/kpi_deltas``."""
-    rows = (
-        trade_stream(spark, landing_dir, max_files_per_trigger)
-        .withWatermark("received_at", LATENESS)
-        .select(
-            "trade_reference",
-            "received_at",
-            F.unix_micros("received_at").alias("received_us"),
-            parse_day("trade_date").alias("trade_day"),
-            "trade_status",
-        )
-    )
-    deltas = rows.groupBy("trade_reference").applyInPandasWithState(
-        _version_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    """Start the daily KPI stream (available-now trigger); differences by day land in ``out_dir/kpi_deltas``."""
+    rows = trade_stream(spark, landing_dir, max_files_per_trigger).select(
+        "trade_reference",
+        F.struct("received_at", parse_day("trade_date").alias("trade_day"), "trade_status").alias("version"),
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        per_day = batch.groupBy("trade_day").agg(*[F.sum(c).alias(c) for c in ("total", "actual", "settled", "open")])
+        session = batch.sparkSession
+        snapshot_end = batch_id // SNAPSHOT_BATCHES * SNAPSHOT_BATCHES
+        if batch_id and batch_id == snapshot_end:
+            known = _versions_before(session, out_dir, batch_id, batch_id - SNAPSHOT_BATCHES)
+            _latest_versions(known).write.mode("overwrite").parquet(f"{out_dir}/snapshots/before={batch_id}")
+        new = _latest_versions(batch).alias("new")
+        old = _versions_before(session, out_dir, batch_id, snapshot_end).alias("old")
+        same_trade = F.col("new.trade_reference").eqNullSafe(F.col("old.trade_reference"))
+        # A trade may have several earlier versions; only the greatest still counts.
+        changed = (
+            new.join(old, same_trade, "left")
+            .groupBy("new.trade_reference")
+            .agg(F.first("new.version").alias("version"), F.max("old.version").alias("replaced"))
+            .filter(F.col("replaced").isNull() | (F.col("version") > F.col("replaced")))
+        )
+        path = f"{out_dir}/changes/batch_id={batch_id}"
+        changed.write.mode("overwrite").parquet(path)
+        moves = session.read.parquet(path).select(
+            F.explode(F.array(_day_counts("version", 1), _day_counts("replaced", -1))).alias("d")
+        )
+        per_day = (
+            moves.select("d.*")
+            .filter(F.col("trade_day").isNotNull())
+            .groupBy("trade_day")
+            .agg(*[F.sum(c).alias(c) for c in ("total", "actual", "settled", "open")])
+        )
         per_day.write.mode("overwrite").parquet(f"{out_dir}/kpi_deltas/batch_id={batch_id}")
 
-    return start_with_state_partitions(
-        spark,
-        state_partitions,
-        lambda: deltas.writeStream.foreachBatch(write_batch)
+    return (
+        rows.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start(),
+        .start()
     )
 
 

@@ -38,16 +38,3 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     df = feature_jobs.cutoff_flag(spark, os.path.join(data_root, "sf0.001"))
     p = df._jdf.queryExecution().executedPlan().toString()
     assert "trade_time" in p and "settlement_amount" not in p and "exchange_reference" not in p
-
-
-def test_sequence_features_spread_a_security_over_its_days(spark, data_root):
-    from settlewatch.operators import features as fe
-    from settlewatch.sources.tables import latest_trades, read_trades
-
-    base = os.path.join(data_root, "sf0.001")
-    liquidity = plan(fe.with_liquidity_rolling(latest_trades(read_trades(spark, base))))
-    # the row-level exchange is keyed by (security, day), never by security alone
-    assert "hashpartitioning(security_id#" in liquidity and "_seq_day" in liquidity
-    macd = plan(feature_jobs.security_macd_diff(spark, base))
-    # MACD groups are (security, bucket); the bucket is the day for hot securities
-    assert "_bucket" in macd and "MapInPandas" in macd

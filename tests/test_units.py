@@ -13,7 +13,8 @@ from settlewatch.operators import evaluation as ev
 from settlewatch.operators import features as fe
 from settlewatch.operators import reports as rp
 from settlewatch.operators import warehouse as wh
-from settlewatch.plans.warehouse_jobs import final_score_state, validate_upload
+from settlewatch.operators.scores import rescore_fact, score_history
+from settlewatch.plans.warehouse_jobs import validate_upload
 from settlewatch.sources.tables import TRADES_SCHEMA, latest_trades
 
 D = dt.date
@@ -100,7 +101,7 @@ def test_liquidity_fill_carries_across_securities(spark):
         {"trade_reference": "b1", "security_id": "B", "trade_date": "2025-01-01", "settlement_amount": 5.0},
         {"trade_reference": "b2", "security_id": "B", "trade_date": "2025-01-01", "settlement_amount": 7.0},
     ]
-    out = fe.with_liquidity_fill(fe.with_liquidity_and_macd(latest_trades(trades_frame(spark, rows))))
+    out = fe.liquidity_table(fe.security_sequences(latest_trades(trades_frame(spark, rows)), ranges=2))
     liq = by_ref(out, "liquidite_volume_5j")
     # rolling: a1 NULL, a2 10, a3 15, b1 NULL, b2 5; mean of rolling = 10
     assert liq == pytest.approx({"a1": 10.0, "a2": 10.0, "a3": 15.0, "b1": 15.0, "b2": 5.0})
@@ -123,10 +124,8 @@ def test_macd_and_rsi_follow_their_definitions(spark):
         for i, p in enumerate(prices)
     ]
     rows.append({"trade_reference": "sell", "trade_date": "2025-01-05", "settlement_type": "XDVP", "trade_price": 99.0})
-    t = latest_trades(trades_frame(spark, rows))
-    macd = by_ref(fe.with_liquidity_and_macd(t), "macd_diff")
-    split = by_ref(fe.macd_table(t, hot_rows=2), "macd_diff")  # every security split by day
-    assert split == pytest.approx(macd, abs=1e-12)
+    seq = fe.security_sequences(latest_trades(trades_frame(spark, rows)), ranges=3)
+    macd = by_ref(fe.macd_table(seq), "macd_diff")
     # the sell row is part of the MACD series, ordered by day then reference
     series = sorted(
         [(f"2025-01-{i + 1:02d}", f"r{i}", p) for i, p in enumerate(prices)] + [("2025-01-05", "sell", 99.0)]
@@ -134,7 +133,7 @@ def test_macd_and_rsi_follow_their_definitions(spark):
     want = dict(zip([s[1] for s in series], _pandas_macd([s[2] for s in series])))
     assert macd == pytest.approx(want, abs=1e-12)
 
-    rsi = by_ref(fe.with_rsi(t), "rsi_5")
+    rsi = by_ref(fe.rsi_table(seq), "rsi_5")
     assert rsi["r0"] is None and rsi["sell"] is None
     d = pd.Series(prices).diff()
     gain = d.where(d > 0, 0.0).where(d.notna()).rolling(5, min_periods=1).mean()
@@ -151,7 +150,7 @@ def test_prior_row_changes(spark):
         {"trade_reference": "c", "trade_date": "2025-01-02", "trade_price": 5.0, "trade_quantity": 5, "security_id": "S9"},
         {"trade_reference": "n", "trade_date": "bad", "trade_price": 7.0},
     ]
-    out = fe.with_prior_row_changes(latest_trades(trades_frame(spark, rows)))
+    out = fe.prior_row_changes(latest_trades(trades_frame(spark, rows)))
     p = by_ref(out, "taux_changement_prix")
     q = by_ref(out, "taux_changement_volume")
     assert p == pytest.approx({"a": 0.0, "b": 0.0, "c": 0.25, "n": 0.0})  # previous price 0 gives 0
@@ -276,7 +275,7 @@ def test_daily_load_is_idempotent_and_touches_one_day(spark, tmp_path):
     assert agg == {D(2025, 1, 2): 2, D(2025, 1, 3): 1}
 
 
-def test_final_score_state(spark):
+def test_later_scores_change_only_their_fact_rows(spark):
     def t(d):
         return dt.datetime(2025, 1, d)
 
@@ -287,11 +286,17 @@ def test_final_score_state(spark):
         ("nulls", 0.3, 0, "v1", t(1)), ("nulls", None, None, "v2", t(2)),
     ]
     df = spark.createDataFrame(rows, "trade_reference string, suspension_probability double, suspension_predicted int, model_version string, predicted_at timestamp")
-    out = {r["trade_reference"]: r for r in final_score_state(df, seed_first=True).collect()}
-    assert (out["keep"]["model_version"], out["keep"]["updated"]) == ("v1", False)
-    assert (out["late"]["model_version"], out["late"]["suspension_probability"], out["late"]["updated"]) == ("v2", 0.4, True)
-    assert (out["back"]["model_version"], out["back"]["updated"]) == ("v3", True)
-    assert (out["nulls"]["model_version"], out["nulls"]["suspension_probability"], out["nulls"]["updated"]) == ("v1", 0.3, False)
+    history = score_history(df)
+    first = history.select("trade_reference", "first.*").withColumn("risk_label", F.lit("LOW RISK"))
+    trades = latest_trades(trades_frame(spark, [{"trade_reference": r} for r in ("keep", "late", "back", "nulls", "unscored")]))
+    loaded, later = dt.datetime(2025, 2, 1), dt.datetime(2025, 3, 1)
+    fact = wh.fact_rows_in_memory(trades, first, F.lit(loaded))
+    out = {r["trade_reference"]: r for r in rescore_fact(fact, history, F.lit(later)).collect()}
+    got = {k: (r["suspension_probability"], r["model_version"], r["_updated_at"]) for k, r in out.items()}
+    assert got == {
+        "keep": (0.3, "v1", loaded), "late": (0.4, "v2", later), "back": (0.3, "v3", later),
+        "nulls": (0.3, "v1", loaded), "unscored": (None, None, loaded),
+    }
 
 
 def test_upload_validation_names_missing_columns(spark):
@@ -322,24 +327,25 @@ def test_date_dimension(spark):
     assert dim[D(2024, 12, 31)]["date_key"] == 20241231 and dim[D(2024, 12, 31)]["month_name"] == "December"
 
 
-def test_hot_security_split_by_day_matches_single_bucket(spark):
+def test_sequence_features_do_not_depend_on_the_ranges(spark):
     import random
 
     rnd = random.Random(3)
     rows = []
-    for i in range(300):
+    for i in range(400):  # one security holds most rows, most of them on one day
         rows.append({
             "trade_reference": f"r{i:04d}",
-            "security_id": "HOT" if i % 4 else "COLD",
-            "trade_date": f"2025-02-{1 + rnd.randrange(20):02d}" if i % 37 else "bad",
+            "security_id": "HOT" if i % 4 else rnd.choice(["COLD", "WARM", None]),
+            "trade_date": f"2025-02-{max(1, rnd.randrange(-20, 20)):02d}" if i % 37 else "bad",
             "settlement_type": "XRVP" if i % 3 else "XDVP",
-            "trade_price": 10.0 + rnd.random(),
-            "settlement_amount": 100.0 * rnd.random(),
+            "trade_price": 10.0 + rnd.random() if i % 11 else None,
+            "settlement_amount": 100.0 * rnd.random() if i % 7 else None,
         })
     t = latest_trades(trades_frame(spark, rows))
-    for name, f in (("_rolling_5", fe.with_liquidity_rolling), ("rsi_5", fe.with_rsi)):
-        single = by_ref(f(t), name)
-        split = by_ref(f(t, hot_rows=0), name)  # every security split by day
-        assert split.keys() == single.keys()
-        for k, v in single.items():
-            assert (v is None and split[k] is None) or split[k] == pytest.approx(v, abs=1e-9)
+    features = {"liquidite_volume_5j": fe.liquidity_table, "rsi_5": fe.rsi_table, "macd_diff": fe.macd_table}
+    whole = {name: by_ref(f(fe.security_sequences(t, ranges=1)), name) for name, f in features.items()}
+    assert all(len(v) == len(rows) for v in whole.values())
+    for ranges in (3, 50):
+        seq = fe.security_sequences(t, ranges)
+        for name, f in features.items():
+            assert by_ref(f(seq), name) == pytest.approx(whole[name], abs=1e-9), (name, ranges)
