@@ -81,12 +81,17 @@ def running_sum(
     totals = local.groupBy("_range", *groups).agg(F.sum(value).alias("_t"))
     wg = (Window.partitionBy(*groups) if groups else Window.partitionBy()).orderBy("_range")
     offsets = totals.select(
-        "_range", *groups, F.coalesce(F.sum("_t").over(wg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off")
+        F.col("_range").alias("_of_range"), *[F.col(g).alias(f"_of_{i}") for i, g in enumerate(groups)],
+        F.coalesce(F.sum("_t").over(wg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
     )
+    # A NULL group is a group like any other, so its keys must match too.
+    same = F.col("_range") == F.col("_of_range")
+    for i, g in enumerate(groups):
+        same &= F.col(g).eqNullSafe(F.col(f"_of_{i}"))
     return (
-        local.join(F.broadcast(offsets), on=["_range", *groups], how="left")
+        local.join(F.broadcast(offsets), on=same, how="left")
         .withColumn(out, F.col("_off") + F.col("_local"))
-        .drop("_range", "_local", "_off")
+        .drop("_range", "_local", "_off", "_of_range", *[f"_of_{i}" for i in range(len(groups))])
     )
 
 

@@ -66,3 +66,12 @@ def test_no_documents_and_blank_ones(spark):
     assert source_mix.mix_sources(docs).count() == 0
     blank = spark.createDataFrame([(1, "", "a"), (1, "", "a"), (2, None, None)], docs.schema)
     assert {r["size"] for r in source_mix.mix_sources(blank).select("mix.*").collect()} == {0}
+
+
+def test_a_large_source_without_a_name_is_drawn_like_any_other(spark):
+    source = F.when(F.col("id") % 3 == 0, "named")
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text"), source.alias("source"))
+    mixed = source_mix.mix_sources(docs, weights=(1,), share=1.0)
+    taken = {r[0]: r[1] for r in mixed.groupBy("source").agg(F.sum(F.col("mix.copies") * F.col("mix.size"))).collect()}
+    # Half of the 6000 words each: 1.5 times the named source, 0.75 times the other.
+    assert taken == {"named": 3000, None: 3000}
