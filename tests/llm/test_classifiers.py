@@ -67,6 +67,19 @@ def test_unknown_words_fall_back_to_shorter_grams():
     assert model.word_score("ж".encode()).tolist() == [0, 0]
 
 
+def test_language_of_rare_long_words_is_learnt_beside_many_frequent_words(spark):
+    # Made-up words: 210,000 Latin ones seen twice each, and clauses without spaces seen once.
+    letters = lambda i: "".join(chr(97 + i // 26**k % 26) for k in range(4))
+    latin = [(i, " ".join(letters(w) for w in range(i * 3000, i * 3000 + 3000)) + " ", "la") for i in range(70)]
+    clauses = ["".join(chr(0x4E00 + (i * 7 + k * k) % 50) for k in range(20)) for i in range(40)]
+    rows = [(4 * i + j, text * 2, lang) for i, text, lang in latin for j in range(4)] + [(1000 + i, c, "zh") for i, c in enumerate(clauses)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_language(docs)
+    assert model.languages == ["la", "zh"]
+    unseen = spark.createDataFrame([("".join(chr(0x4E00 + k) for k in range(9)),), ("abcdefgh",)], "text string")
+    assert [r[0] for r in unseen.select(language.predicted_language(F.col("text"), model)["lang"]).collect()] == ["zh", "la"]
+
+
 def odd_texts(spark):
     rows = [(1, None, "en"), (2, "", "en"), (3, "123 !? -", None), (4, "The of and the", "en"), (5, "für und", "de"), (None, "the", "en"), (4, "The of and the", "en"), (6, "— 日本", "ja")]
     return spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, lang string, score string")
