@@ -172,7 +172,27 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with only the document of the smallest id of each group of near-duplicates; rows without an id stay."""
-    groups = near_duplicates(docs, shingle, max_bits)
-    dropped = cut(groups.filter("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of near-duplicate texts: one with the smallest id, or without an id if none has any.
+
+    Only texts link rows here: different texts under one id are groups of their own, so none is lost.
+    """
+    rows = cut(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")))
+    prints = cut(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
+    groups = connected_components(near_links(prints.select("fingerprint", F.col("fingerprint").alias("node")), max_bits))
+    grouped = prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint")).alias("first")
+    chosen = cut(grouped.groupBy(F.coalesce("component", "fingerprint")).agg(first).select("first.doc_id", "first.fingerprint"))
+
+    named = rows.filter("doc_id is not null")
+    repeated = cut(named.groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    others = named.join(chosen, ["doc_id", "fingerprint"], "left_anti").select("doc_id")
+    dropped = cut(others.union(repeated).distinct())
+    single = docs.filter("doc_id is not null").join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs.columns)
+    if repeated.isEmpty() and rows.filter("doc_id is null").isEmpty():
+        return single
+    # An id does not tell these rows apart, so one is taken of each id and fingerprint.
+    unclear = docs.filter("doc_id is null").union(docs.join(broadcast_if_small(repeated), "doc_id", "left_semi").select(docs.columns))
+    marked = unclear.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), fingerprint(F.col("text"), shingle).alias("print"))
+    one = marked.groupBy("id", "print").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    kept = one.join(chosen, (F.col("print") == F.col("fingerprint")) & F.col("id").eqNullSafe(F.col("doc_id")), "left_semi")
+    return single.union(kept.select("row.*"))

@@ -78,6 +78,14 @@ def test_documents(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    copied, unnamed = " ".join(f"w{i}" for i in range(300)), "only without an id"
+    rows = [(5, copied)] * 3 + [(8, copied.upper()), (None, copied), (None, copied)] + [(None, unnamed)] * 2 + [(9, "one text here"), (9, "quite another text"), (7, "single")]
+    docs = spark.createDataFrame([(i, t, "f") for i, t in rows], "doc_id long, text string, fingerprint string")
+    got = sorted(((r["doc_id"] or 0, r["text"]) for r in simhash.one_of_each_group(docs).collect()))
+    assert got == [(0, unnamed), (5, copied), (7, "single"), (9, "one text here"), (9, "quite another text")]
+
+
 def test_corpus(spark, data_root):
     from settlewatch.llm.jobs import near_duplicate_groups
 
