@@ -39,7 +39,7 @@ def test_equal_pages_are_stored_once(spark, tmp_path):
     web_archive.write_pages(pages(spark), path)
     got = {web: r for r in web_archive.read_archive(spark, path).withColumn("id", web_archive.page_number(F.col("record_id"))).collect() for web in [r["id"]]}
     assert {i: (r["record_type"], r["refers_to"]) for i, r in got.items()} == {
-        3: ("response", None), 5: ("revisit", "<urn:page:3>"), 9: ("revisit", "<urn:page:3>"), 4: ("response", None), 6: ("response", None), 7: ("response", None), 8: ("response", None),
+        3: ("response", None), 5: ("revisit", "<urn:page:3>"), 9: ("revisit", "<urn:page:3>"), 4: ("response", None), 6: ("response", None), 7: ("response", None), 8: ("response", None), None: ("response", None),
     }
     long = ("<p>é" * 60).encode()
     assert bytes(got[3]["payload"]) == long and got[5]["payload"] is None and got[5]["payload_length"] == len(long)
@@ -48,6 +48,15 @@ def test_equal_pages_are_stored_once(spark, tmp_path):
     assert web_archive.read_archive(spark, path + "-none").count() == 0
 
 
+def test_pages_without_an_id_are_all_archived(spark, tmp_path):
+    html = "<p>text</p>" * 20
+    write = spark.createDataFrame([(None, "http://a", html), (None, "http://b", html), (1, "http://c", html)], "page_id long, url string, html string")
+    web_archive.write_pages(write, f"file://{tmp_path}/w")
+    got = web_archive.read_archive(spark, f"file://{tmp_path}/w").withColumn("id", web_archive.page_number(F.col("record_id"))).collect()
+    assert sorted((r["target_uri"], r["id"], bytes(r["payload"]).decode()) for r in got) == [("http://a", None, html), ("http://b", None, html), ("http://c", 1, html)]
+    assert len({r["record_id"] for r in got}) == 3
+
+
 def test_filters_reach_the_source(spark, tmp_path):
     path = f"file://{tmp_path}/w"
     web_archive.write_pages(pages(spark), path)
