@@ -10,33 +10,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlewatch.llm import decontamination, jobs, quality, simhash, source_mix
-from settlewatch.llm.common import read_table
+from settlewatch.llm.common import free_name, read_table
 from settlewatch.session import new_run_dir
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents with a quality score of 0.7 or more."""
+    """Documents with a quality score of 0.7 or more; an empty text is scored like any other."""
     model = quality.fit_quality(docs, read_table(spark, base_dir, "labels"))
     return docs.filter(quality.quality_score(F.col("text"), model) >= 0.7)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates; texts without words form one group, and rows without an id take part."""
     return simhash.one_of_each_group(docs, shingle=3, max_bits=2)
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without the passages that they share with benchmark items."""
+    """Documents without the passages that they share with benchmark items; texts without words stay as they are."""
     return decontamination.decontaminate(docs, read_table(spark, base_dir, "benchmark"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents repeated or left out so that their sources have the wanted shares."""
-    return source_mix.repeated(source_mix.mix_sources(docs))
+    """Documents repeated or left out so that their sources have the wanted shares.
+
+    Texts without words count for nothing: they stay once or twice if all of their source do, else they go.
+    """
+    mix = free_name(docs, "mix")
+    return source_mix.repeated(source_mix.mix_sources(docs, out=mix), mix)
 
 
 def tokenized_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Place, length and checksum of each document in the written token ids."""
+    """Place, length and checksum of each document in the written token ids; an empty text has the end id alone."""
     return jobs.stored_tokens(docs)
 
 

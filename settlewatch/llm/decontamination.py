@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlewatch.functions.ranking import running_sum
-from settlewatch.llm.common import cut
+from settlewatch.llm.common import cut, free_name
 
 #: Some 100 MB of memory for an automaton.
 AUTOMATON_WORDS = 200_000
@@ -158,21 +158,21 @@ ARROW_MATCH = pa.struct([
 ])
 
 
-def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """``docs`` with the column ``match``: n_words, spans of hit words (begin, end), items (sorted ids), rest (text without the spans, if any) of each text."""
+def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10, name: str = "match") -> DataFrame:
+    """``docs`` with the column ``name``: n_words, spans of hit words (begin, end), items (sorted ids), rest (text without the spans, if any) of each text."""
     spark = docs.sparkSession
-    count = F.udf(lambda text: len(normal_words(text)), "long")
+    count = lambda text: F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long")
     sized = items.select(F.col("item_id").cast("string").alias("item_id"), "text").filter("item_id is not null").withColumn("words", count("text")).filter("words > 0")
     ordered = running_sum(sized, [], [F.col("item_id"), F.xxhash64("text")], "words", "before")
     shelves = cut(ordered.withColumn("shelf", F.floor(F.col("before") / AUTOMATON_WORDS)))
-    out = docs.withColumn("match", F.lit(None).cast(MATCH))
+    out = docs.withColumn(name, F.lit(None).cast(MATCH))
     numbers = [r["shelf"] for r in shelves.select("shelf").distinct().orderBy("shelf").collect()] or [0]
     for k in numbers:
         rows = shelves.filter(F.col("shelf") == k).select("item_id", "text").collect()
         automaton = spark.sparkContext.broadcast(SuffixAutomaton([(r["item_id"], normal_words(r["text"])) for r in rows], window))
         if k != numbers[0]:
             out = cut(out)  # one automaton in memory at a time
-        out = out.withColumn("match", _matched(automaton)(F.col("text"), F.col("match")))
+        out = out.withColumn(name, _matched(automaton)(F.col("text"), F.col(name)))
     return out
 
 
@@ -218,7 +218,8 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, max_cover
 
     Columns stay as they are, but ``text``, and ``n_chars`` where there is one.
     """
-    found = benchmark_matches(docs, items, window)
-    kept = found.filter(hit_words(F.col("match")) <= F.col("match.n_words") * F.lit(max_coverage))
-    kept = kept.withColumn("text", F.coalesce("match.rest", "text")).drop("match")
+    name = free_name(docs, "match")
+    found = benchmark_matches(docs, items, window, name)
+    kept = found.filter(hit_words(F.col(name)) <= F.col(f"{name}.n_words") * F.lit(max_coverage))
+    kept = kept.withColumn("text", F.coalesce(f"{name}.rest", "text")).drop(name)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept

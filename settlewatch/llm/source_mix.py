@@ -79,20 +79,23 @@ def source_plan(sizes: DataFrame, weights: Sequence[float], share: float, most:
     return cut(sources.join(last.withColumnRenamed("of", "drawn"), F.col("of").eqNullSafe(F.col("drawn")), "left").drop("drawn"))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, preference: Column | None = None, seed: int = 0) -> DataFrame:
-    """``docs`` (doc_id, text, source) with the column ``mix``: size, source_size, target and copies of each row.
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, preference: Column | None = None, seed: int = 0, out: str = "mix") -> DataFrame:
+    """``docs`` (doc_id, text, source) with the column ``out``: size, source_size, target and copies of each row.
+
+    A column of that name that ``docs`` already has is replaced.
 
     Texts are not shuffled: a row's copies follow from its own rank and its source's plan.
     """
     odds = F.coalesce(preference.cast("double"), F.lit(1.0)) if preference is not None else F.lit(1.0)
-    own = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"), odds.alias("preference"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != out.lower()]).alias("row")
+    own = docs.select(row, "doc_id", "source", word_count(F.col("text")).alias("size"), odds.alias("preference"))
     plan = source_plan(cut(own.drop("row")), weights, share, most, seed)
     each = own.join(broadcast_if_small(plan), F.col("source").eqNullSafe(F.col("of")))
     extra = F.coalesce(_rank(seed) <= F.col("last"), F.lit(False)).cast("long")
-    return each.select("row.*", F.struct("size", "source_size", "target", (F.col("sure") + extra).alias("copies")).alias("mix"))
+    return each.select("row.*", F.struct("size", "source_size", "target", (F.col("sure") + extra).alias("copies")).alias(out))
 
 
-def repeated(mixed: DataFrame) -> DataFrame:
-    """The rows of a mix, each as often as it has copies."""
-    times = F.explode(F.array_repeat(F.lit(0), F.col("mix.copies").cast("int")))
-    return mixed.select(*(F.col(f"`{c}`") for c in mixed.columns if c != "mix"), times.alias("mix")).drop("mix")
+def repeated(mixed: DataFrame, mix: str = "mix") -> DataFrame:
+    """The rows of a mix, each as often as it has copies in the column ``mix``, which goes."""
+    times = F.explode(F.array_repeat(F.lit(0), F.col(f"{mix}.copies").cast("int")))
+    return mixed.select(*(F.col(f"`{c}`") for c in mixed.columns if c != mix), times.alias(mix)).drop(mix)

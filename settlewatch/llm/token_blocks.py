@@ -38,6 +38,8 @@ CACHED_WORDS = 300_000
 #: Lower-case letters that no tokenizer's normalisation changes.
 LETTERS = re.compile("[a-zßà-öø-ÿ]+")
 MARKS = ".,;:!?%$&*#|"
+#: Capitals with a combining mark; lower-cased beforehand, some would merge with it.
+MARKED_CAPITAL = re.compile(rb"[A-Z][\xCC\xCD]")
 BEFORE_MARK = re.compile(rb"([a-z])([.,;:!?%$&*#|])")
 LOWER = bytes(x + 32 if 65 <= x <= 90 else x for x in range(256))
 #: Byte-level vocabularies write bytes without a visible character as the characters from 256 on.
@@ -66,7 +68,7 @@ class WordIds(dict):
     def _encode(self, word: bytes) -> bytes:
         text = word.decode()
         core = text.rstrip(MARKS)
-        if core != text and core[-1:].isalpha():
+        if core != text and LETTERS.fullmatch(core[-1:].lower()):
             return self[core.encode()] + self[text[len(core) :].encode()]
         lower = text.lower()
         if not LETTERS.fullmatch(lower):
@@ -108,8 +110,10 @@ def text_encoder(tokenizer_file: str):
     special = [t.content.encode().translate(LOWER) for t in tokenizer.get_added_tokens_decoder().values()]
 
     def by_word(text: str) -> bytes:
-        raw = text.encode().translate(LOWER)
-        if any(token in raw for token in special):
+        raw = text.encode()
+        capital = MARKED_CAPITAL.search(raw)
+        raw = raw.translate(LOWER)
+        if capital or any(token in raw for token in special):
             return whole(text)
         return b"".join(map(ids.__getitem__, BEFORE_MARK.sub(rb"\1 \2", raw).split()))
 

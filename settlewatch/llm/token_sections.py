@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,9 @@ from pyspark.sql import functions as F
 #: How byte-level ranks files split a text into words before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space too long for the recursion of that pattern's matcher (which does not count \x1C-\x1F as white space).
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
 
 @functools.lru_cache(maxsize=1)
 def _encoding(ranks_file: str):
@@ -38,6 +42,16 @@ def _encoding(ranks_file: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), lengths
 
 
+def encode_text(encoding, text: str) -> list[int]:
+    """Token ids of ``text``. White space forms one word up to its last character, which belongs to what follows."""
+    ids, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids += encoding.encode_ordinary(text[done : run.start()]) + encoding._encode_single_piece(text[run.start() : end])
+        done = end
+    return ids + encoding.encode_ordinary(text[done:])
+
+
 def tokens_by_section(lengths: np.ndarray, borders: np.ndarray) -> np.ndarray:
     """Tokens of each section; lengths: of all tokens; borders: where each section begins, from 0."""
     ends = np.cumsum(lengths)
@@ -79,7 +93,7 @@ def section_tokens(docs: DataFrame, ranks_file: str, offsets: Column | None = No
         for texts, borders in batches:
             yield pa.array(
                 [
-                    [{"begin": a, "end": b, "n_tokens": n} for a, b, n in _sections(t.as_py() or "", o.as_py(), encoding.encode_ordinary, lengths)]
+                    [{"begin": a, "end": b, "n_tokens": n} for a, b, n in _sections(t.as_py() or "", o.as_py(), functools.partial(encode_text, encoding), lengths)]
                     for t, o in zip(texts, borders, strict=True)
                 ],
                 SECTIONS,

@@ -50,6 +50,13 @@ def test_words_encode_like_whole_texts(file):
         assert np.frombuffer(ids_of(text or ""), "<u4").tolist() == want, text
 
 
+def test_letters_that_normalisation_takes_apart_keep_their_marks():
+    whole, ids_of = Tokenizer.from_file(WORDS), token_blocks.text_encoder(WORDS)
+    letters = [chr(c) for c in range(0x80, 0x3000) if chr(c).isalpha()]
+    for text in ["ÖNCEKİ.", *(f"a{x}{mark} {x.upper()}{mark}{x}" for x in letters for mark in ".,|")]:
+        assert np.frombuffer(ids_of(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 @pytest.mark.parametrize("file,parts", [(WORDS, 3), (BYTES, 1)])
 def test_documents_come_back(spark, tmp_path, monkeypatch, file, parts):
     monkeypatch.setattr(token_blocks, "BLOCK_IDS", 50)

@@ -52,3 +52,11 @@ def test_counts_add_up_to_the_whole_text(spark, data_root):
     want = {r["doc_id"]: len(tokenizer.encode(r["text"] or "", add_special_tokens=False).ids) for r in spark.read.parquet(f"{base}/documents.parquet").collect()}
     got = line_token_counts(spark, base).groupBy("doc_id").agg(F.sum("n_tokens"), F.max("end")).collect()
     assert {r[0]: r[1] for r in got} == want
+
+
+def test_long_white_space_encodes_like_short():
+    encoding, _ = token_sections._encoding(RANKS)
+    for run in (" ", "\n", " \t\u3000"):
+        for text in (f"a{run * 12_000}b", run * 12_000, f"{run * 12_000}! {run * 12_000}", f"1{run * 9}\x1c{run * 12_000}x"):
+            assert token_sections.encode_text(encoding, text) == encoding.encode_ordinary(text)
+    assert sum(token_sections._encoding(RANKS)[1][token_sections.encode_text(encoding, f"a{' ' * 1_000_000}b")]) == 1_000_002
