@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlewatch.session import shared_dir
+from settlewatch.session import new_run_dir, shared_dir
 
 #: Tables of at most this many narrow rows (some tens of MB) may be broadcast.
 BROADCAST_ROWS = 100_000
@@ -82,3 +82,10 @@ def text_udf(returns: str, make: Callable[[], Callable[[pa.Array], pa.Array]], k
 
 def sigmoid(x: float) -> float:
     return 1 / (1 + math.exp(-max(-500.0, min(500.0, x))))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder of the shared one, and read from there."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

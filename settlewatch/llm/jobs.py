@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlewatch.llm import decontamination, inner_products, language, quality, simhash, source_mix, token_blocks, token_sections, toxicity, web_archive
+from settlewatch.llm import decontamination, inner_products, language, quality, repeats, simhash, source_mix, token_blocks, token_sections, toxicity, web_archive
 from settlewatch.llm.common import held_out, read_table
 from settlewatch.session import new_run_dir
 
@@ -104,3 +104,11 @@ def document_language(spark: SparkSession, base_dir: str) -> DataFrame:
     model = language.fit_language(docs)
     found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), language.predicted_language(F.col("text"), model).alias("p"))
     return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes of every document that lie in a passage of 100 bytes or more that occurs earlier, and a digest of the rest."""
+    found = repeats.remove_repeats(read_table(spark, base_dir, "documents"))
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
