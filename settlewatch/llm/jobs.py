@@ -1,4 +1,5 @@
-"""The corpus operators applied to the tables of a folder: ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
+"""The corpus operators applied to the tables of a folder: ``documents``, ``labels``,
+``benchmark``, ``pages``, ``embeddings`` and ``conversations``."""
 
 from __future__ import annotations
 
@@ -7,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlewatch.llm import decontamination, inner_products, language, quality, repeats, simhash, source_mix, token_blocks, token_sections, toxicity, web_archive
+from settlewatch.llm import conversation_trie, decontamination, inner_products, language, quality, repeats, simhash, source_mix, token_blocks, token_sections, toxicity, web_archive
 from settlewatch.llm.common import held_out, read_table
 from settlewatch.session import new_run_dir
 
@@ -112,3 +113,10 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def conversation_beginnings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tree of shared beginnings, each conversation going on from up to five turns of the first one of its hundred."""
+    chats = conversation_trie.ordered_turns(read_table(spark, base_dir, "conversations"))
+    taken = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 6
+    return conversation_trie.prefix_tree(conversation_trie.with_other_beginnings(chats, F.col("conv_id") - F.col("conv_id") % 100, taken.cast("int")))
