@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlewatch.llm import conversation_trie, decontamination, inner_products, language, quality, repeats, simhash, source_mix, token_blocks, token_sections, toxicity, web_archive
+from settlewatch.llm import conversation_trie, decontamination, inner_products, language, quality, repeats, simhash, source_mix, source_terms, token_blocks, token_sections, toxicity, web_archive
 from settlewatch.llm.common import held_out, read_table
 from settlewatch.session import new_run_dir
 
@@ -120,3 +120,8 @@ def conversation_beginnings(spark: SparkSession, base_dir: str) -> DataFrame:
     chats = conversation_trie.ordered_turns(read_table(spark, base_dir, "conversations"))
     taken = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 6
     return conversation_trie.prefix_tree(conversation_trie.with_other_beginnings(chats, F.col("conv_id") - F.col("conv_id") % 100, taken.cast("int")))
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ from each other, and the ten words that most set each one apart."""
+    return source_terms.source_divergence(read_table(spark, base_dir, "documents"), min_docs=10, top=10)
