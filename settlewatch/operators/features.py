@@ -35,6 +35,7 @@ from settlewatch.functions.columns import (
 from settlewatch.functions.ema import macd_rows
 from settlewatch.functions.ranking import last_non_null_before, range_buckets
 from settlewatch.functions.sequences import trailing_values, with_rows_before
+from settlewatch.session import stored
 
 HISTORY_DAYS = 5
 LIQUIDITY_ROWS = 5
@@ -305,11 +306,11 @@ def prior_row_changes(t: DataFrame) -> DataFrame:
 def engineer_features(t: DataFrame) -> DataFrame:
     """All model features on the current trade versions (OPEN trades included, as history).
 
-    Row-wise features are plain columns. Each ordered or grouped feature family
-    is computed from the same input into a narrow (trade_reference, features)
-    frame and joined back once on the unique trade key, so no family re-runs
-    another family's plan.
+    The input is written once. Row-wise features are plain columns; each ordered or
+    grouped feature family reads the columns it needs from there into a narrow
+    (trade_reference, features) frame, which is joined back on the unique trade key.
     """
+    t = stored(t, "current-trades")
     base = with_day_of_week(with_price_transforms(with_market_ratio(with_cutoff_flag(t))))
     base = with_exchange_frequency(base)
     key = "trade_reference"

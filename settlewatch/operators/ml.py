@@ -252,6 +252,41 @@ def make_estimator(name: str, negatives: int):
     raise ValueError(name)
 
 
+def fit_classifier(name: str, train: DataFrame, negatives: int):
+    """Fit one of the four classifiers on prepared rows (features, fail_status, weight, is_validation)."""
+    if name == "gradient_boosted_trees":
+        return _fit_boosted(train, negatives)
+    return make_estimator(name, negatives).fit(train)
+
+
+def _fit_boosted(train: DataFrame, negatives: int):
+    """Boosted trees with early stopping on the validation days of train.
+
+    Rounds grow 32, 64, … up to the maximum; after each fit the validation
+    loss of every round is read, and growth stops once
+    ``EARLY_STOPPING_ROUNDS`` rounds pass without improvement. The kept model
+    has the rounds up to the best loss; the fixed seed makes each refit
+    repeat the same first trees.
+    """
+    fit_rows = train.filter(~F.col("is_validation"))
+    validation = train.filter(F.col("is_validation"))
+    estimator = make_estimator("gradient_boosted_trees", negatives)
+    limit = estimator.getMaxIter()
+    if validation.isEmpty() or fit_rows.isEmpty():
+        return estimator.fit(train)
+    rounds = min(32, limit)
+    while True:
+        model = estimator.copy().setMaxIter(rounds).fit(fit_rows)
+        losses = model.evaluateEachIteration(validation)
+        best = best_rounds(losses, EARLY_STOPPING_ROUNDS)
+        if rounds >= limit or len(losses) - best >= EARLY_STOPPING_ROUNDS:
+            break
+        rounds = min(2 * rounds, limit)
+    if best == rounds:
+        return model
+    return estimator.copy().setMaxIter(best).fit(fit_rows)
+
+
 def probabilities(model, prepared: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``probability`` of class 1 and ``predicted`` (probability >= threshold) per row."""
     scored = model.transform(prepared).withColumn("_p1", vector_to_array(F.col("probability")).getItem(1))

@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from settlewatch.functions.columns import risk_label, round_half_up
+from settlewatch.operators import backtest, drift
 from settlewatch.operators import evaluation as ev
 from settlewatch.operators import features as fe
 from settlewatch.operators import ml
-from settlewatch.session import new_run_dir
+from settlewatch.operators.batches import RAW_COLUMNS, with_model_features
+from settlewatch.session import new_run_dir, stored
 from settlewatch.sources.tables import EXACT_CSV, latest_trades, read_predictions, read_trades
 
 MODEL_CLASSES = {
@@ -110,41 +112,11 @@ class TrainingRun:
 
     def fit(self, name: str):
         if name not in self.models:
-            if name == "gradient_boosted_trees":
-                model = self._fit_boosted()
-            else:
-                model = ml.make_estimator(name, self.negatives).fit(self.train())
+            model = ml.fit_classifier(name, self.train(), self.negatives)
             model.write().overwrite().save(f"{self.run_dir}/models/{name}")
             self.models[name] = model
         return self.models[name]
 
-    def _fit_boosted(self):
-        """Boosted trees with early stopping on the validation days of train.
-
-        Rounds grow 32, 64, … up to the maximum; after each fit the validation
-        loss of every round is read, and growth stops once
-        ``EARLY_STOPPING_ROUNDS`` rounds pass without improvement. The kept model
-        has the rounds up to the best loss; the fixed seed makes each refit
-        repeat the same first trees.
-        """
-        fit_rows = self.train().filter(~F.col("is_validation"))
-        validation = self.train().filter(F.col("is_validation"))
-        estimator = ml.make_estimator("gradient_boosted_trees", self.negatives)
-        limit = estimator.getMaxIter()
-        if validation.limit(1).count() == 0:
-            return estimator.fit(fit_rows)
-        rounds = min(32, limit)
-        while True:
-            model = estimator.copy().setMaxIter(rounds).fit(fit_rows)
-            losses = model.evaluateEachIteration(validation)
-            best = ml.best_rounds(losses, ml.EARLY_STOPPING_ROUNDS)
-            if rounds >= limit or len(losses) - best >= ml.EARLY_STOPPING_ROUNDS:
-                break
-            rounds = min(2 * rounds, limit)
-        if best == rounds:
-            return model
-        return estimator.copy().setMaxIter(best).fit(fit_rows)
-
     def scored(self, name: str) -> DataFrame:
         """Probabilities of both splits for one model."""
         return ml.probabilities(self.fit(name), self.prepared).select(
@@ -219,6 +191,51 @@ def feature_importance_ranking(spark: SparkSession, base_dir: str, k: int = 10)
     return ranked.withColumn("selected", F.col("rank") <= k)
 
 
+def feature_drift_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean and spread of each model feature on the scored trades of each month, against the training rows."""
+    features = list(RAW_COLUMNS)
+    rows = with_model_features(ml.labelled(latest_trades(read_trades(spark, base_dir))))
+    rows = stored(rows.select("trade_reference", "day", "trade_status", *features), "model-features")
+    scores = read_predictions(spark, base_dir).filter(F.col("suspension_probability").isNotNull()).select("trade_reference")
+    train = ml.temporal_split(ml.drop_open(rows)).filter(F.col("split") == "train")
+    return drift.feature_drift(rows.join(scores, "trade_reference", "left_semi"), train, features)
+
+
+def walk_forward_backtest(spark: SparkSession, base_dir: str, model: str = "logistic_regression") -> DataFrame:
+    """Quality of ``model`` on each month after training on all earlier ones, with features as they were then.
+
+    The training months differ by one month each, so there is one fit per month
+    of the data, whatever its size. Measures are NULL if training had one class.
+    """
+    rows = stored(backtest.backward_features(ml.labelled(latest_trades(read_trades(spark, base_dir)))), "backward-features")
+    usable = ml.drop_open(rows)
+    per_month = {r["month"]: r for r in usable.groupBy("month").agg(F.count(F.lit(1)).alias("rows"), F.sum("fail_status").alias("pos")).collect()}
+    months = sorted(per_month)
+    results, sizes = [], []
+    for i, month in enumerate(months[1:], 1):
+        total, positives = (sum(per_month[m][c] for m in months[:i]) for c in ("rows", "pos"))
+        sizes.append((month, total, per_month[month]["rows"], per_month[month]["pos"]))
+        if not 0 < positives < total:
+            continue
+        known = stored(ml.drop_open(backtest.features_until(rows, month)), f"known-{month}")
+        train, test = known.filter(F.col("month") < month), known.filter(F.col("month") == month)
+        preparation = ml.fit_preparation(train)
+        weighted = ml.with_weights(preparation.transform(train), (total - positives) / positives)
+        ready = weighted.withColumn("is_validation", F.col("day") >= ml.validation_start(train)).select("fail_status", "weight", "is_validation", "features").cache()
+        fitted = ml.fit_classifier(model, ready, total - positives)
+        ready.unpersist()
+        scores = ml.probabilities(fitted, preparation.transform(test)).select(F.lit(month).alias("test_month"), F.col("fail_status").alias("actual"), "probability", "predicted")
+        results.append(stored(scores, f"scores-{month}"))
+    out = spark.createDataFrame(sizes, "test_month string, train_rows bigint, test_rows bigint, test_positives bigint")
+    if not results:
+        return out.withColumns({c: F.lit(None).cast("double") for c in ("f1", "recall", "precision", "auc")})
+    scores = results[0]
+    for more in results[1:]:
+        scores = scores.union(more)
+    quality = ev.classification_metrics(scores, "test_month").select("test_month", "f1", "recall", "precision")
+    return out.join(quality, "test_month", "left").join(ev.probability_auc(scores, "test_month").select("test_month", "auc"), "test_month", "left")
+
+
 def classification_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Precision, recall, F1 and hard AUC of each model version's stored decisions."""
     rows = ev.outcome_rows(read_predictions(spark, base_dir), latest_trades(read_trades(spark, base_dir)))
