@@ -40,7 +40,7 @@ def rescore_fact(fact: DataFrame, stored: DataFrame, run_ts: Column) -> DataFram
     changed = score.isNotNull() & (
         F.col("predicted_at").isNull() | (score["predicted_at"] > F.col("predicted_at"))
     )
-    new = {c: score[c] for c in SCORE_COLUMNS}
+    new = {c: score[c] for c in stored.schema["stored"].dataType.names if c in fact.columns}
     new |= {"risk_label": risk_label(score["suspension_predicted"]), "_updated_at": run_ts}
     joined = fact.join(stored.select("trade_reference", "stored"), on="trade_reference", how="left")
     return joined.select(*[F.when(changed, new[c]).otherwise(F.col(c)).alias(c) if c in new else c for c in fact.columns])

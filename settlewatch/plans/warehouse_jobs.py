@@ -15,7 +15,7 @@ from settlewatch.operators import features as fe
 from settlewatch.operators import views
 from settlewatch.operators import warehouse as wh
 from settlewatch.operators.scores import SCORE_COLUMNS, rescore_fact, score_history
-from settlewatch.session import new_run_dir
+from settlewatch.session import new_run_dir, stored
 from settlewatch.sources.tables import (
     PREDICTIONS_SCHEMA,
     latest_trades,
@@ -189,9 +189,9 @@ def daily_load(spark: SparkSession, base_dir: str, run_date: str, warehouse_dir:
     w = wh.Warehouse(spark, warehouse_dir)
     trades = read_trades(spark, base_dir)
     day_refs = trades.filter(parse_day("trade_date") == F.lit(run_date).cast("date")).select("trade_reference").distinct()
-    lt = latest_trades(trades.join(day_refs, on="trade_reference", how="left_semi"))
+    versions = trades.join(day_refs, on="trade_reference", how="left_semi")
     sv = score_view(read_predictions(spark, base_dir).join(day_refs, on="trade_reference", how="left_semi"))
-    w.load_days(lt, sv, read_security_master(spark, base_dir), [run_date], run_ts)
+    w.load_days(latest_trades(versions), sv, read_security_master(spark, base_dir), [run_date], run_ts, left=wh.days_left(versions))
     return w
 
 
@@ -218,22 +218,56 @@ def backfill(spark: SparkSession, base_dir: str, warehouse_dir: str, chunk_days:
     Rows whose trade date does not parse are counted in ``_rejected``.
     """
     w = wh.Warehouse(spark, warehouse_dir)
+    trades = read_trades(spark, base_dir)
+    # The distinct trade days are a calendar-sized list.
+    named = {r[0] for r in trades.select(parse_day("trade_date")).distinct().collect()} - {None}
+    pending = sorted(named - set(w.completed_days()))
+    if pending:
+        lt, sv, master = _inputs(spark, base_dir)
+        source = w.stage_source(lt.filter(F.col("day").isin(pending)), sv)
+        days = sorted(r[0] for r in source.select("day").distinct().collect())
+        left = wh.days_left(trades)
+        for i in range(0, len(days), chunk_days):
+            chunk = days[i : i + chunk_days]
+            w.load_batch(source, master, chunk, left=left)
+            w.record_completed(chunk)
+        lt.filter(F.col("day").isNull()).agg(F.count(F.lit(1)).alias("rejected_rows")).write.mode("overwrite").parquet(
+            w.path("_rejected")
+        )
+    return w
+
+
+def full_load(spark: SparkSession, base_dir: str, warehouse_dir: str, features: bool = True) -> wh.Warehouse:
+    """Load all trade days at once, with the model features of every trade, which take all of them to compute.
+
+    Days that the warehouse holds are replaced, and those without trades removed.
+    """
+    w = wh.Warehouse(spark, warehouse_dir)
     lt, sv, master = _inputs(spark, base_dir)
-    source = w.stage_source(lt, sv)
-    # The distinct trade days are a calendar-sized list (partition values of the staged source).
-    days = sorted(r[0] for r in source.select("day").distinct().collect())
-    done = set(w.completed_days())
-    pending = [d for d in days if d not in done]
-    for i in range(0, len(pending), chunk_days):
-        chunk = pending[i : i + chunk_days]
-        w.load_batch(source, master, chunk)
-        w.record_completed(chunk)
-    lt.filter(F.col("day").isNull()).agg(F.count(F.lit(1)).alias("rejected_rows")).write.mode("overwrite").parquet(
-        w.path("_rejected")
-    )
+    source = stored(wh.load_source(wh.dated_trades(lt), sv, fe.engineer_features(lt) if features else None), "full-source")
+    ts = F.current_timestamp()
+    days = sorted({r[0] for r in source.select("day").distinct().collect()} | set(w.fact.days()))
+    w.load_dimensions(source, master, ts)
+    w.fact.replace(source.withColumn("_loaded_at", ts).withColumn("_updated_at", ts), days)
+    w.refresh_aggregate(days, ts)
     return w
 
 
+FULL_FACT_COLUMNS = [
+    "trade_reference", "trade_date", "transaction_key", "date_key", "trader_key", "counterparty_key", "security_key", "trade_time", "trade_currency",
+    "trade_status", "settlement_type", "settlement_cycle", "settlement_date", "settled_date", "exchange_reference", "matched_trade_ref",
+    "settlement_amount", "trade_price", "trade_quantity", "market_volume", "is_suspension", "cutoff_depasse", "buyer_historical_suspens",
+    "vendeur_historique_suspens", "daily_activity", "global_exchange_frequency", "ratio_instruction_vs_market", "liquidite_volume_5j", "rsi_5",
+    "macd_diff", "taux_changement_prix", "taux_changement_volume", "log_tradeprice", "ratio_volume_prix", "day_of_week", *wh.PREDICTION_COLUMNS,
+]
+
+
+def full_fact_table(spark: SparkSession, base_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The complete fact table after a full load: keys, raw columns, label, features, current score and its file."""
+    w = full_load(spark, base_dir, warehouse_dir or new_run_dir(spark, "warehouse"))
+    return w.read_fact().select(*FULL_FACT_COLUMNS)
+
+
 def warehouse_backfill(spark: SparkSession, base_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Backfill the warehouse with every trade day and return the full fact table."""
     w = backfill(spark, base_dir, warehouse_dir or new_run_dir(spark, "warehouse"))
@@ -244,33 +278,50 @@ def warehouse_backfill(spark: SparkSession, base_dir: str, warehouse_dir: str |
 
 
 def daily_suspension_aggregate(spark: SparkSession, base_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Daily suspension-rate aggregate of the fact table (refreshed per loaded day)."""
-    w = backfill(spark, base_dir, warehouse_dir or new_run_dir(spark, "warehouse"))
+    """Daily suspension-rate aggregate of the fact table.
+
+    With a warehouse, its pending days are loaded first; without one, all facts
+    are loaded at once.
+    """
+    w = backfill(spark, base_dir, warehouse_dir) if warehouse_dir else full_load(spark, base_dir, new_run_dir(spark, "warehouse"), features=False)
     return w.read_aggregate().select(*wh.AGG_COLUMNS)
 
 
 # ---------------------------------------------------------------- views
 
 
-def high_risk_trades_view(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Flagged trades of the last 30 days before ``as_of`` with security attributes."""
+def high_risk_trades_view(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, warehouse_dir: str | None = None) -> DataFrame:
+    """Flagged trades of the last 30 days before ``as_of`` with attributes from the dimensions.
+
+    Reads the warehouse if there is one, else what a full load would put there.
+    """
+    if warehouse_dir:
+        w = wh.Warehouse(spark, warehouse_dir)
+        return views.high_risk_trades(w.read_fact(), w.read_dim("dim_participant"), w.read_dim("dim_security"), as_of)
     lt, sv, master = _inputs(spark, base_dir)
     fact = wh.fact_rows_in_memory(lt, sv)
-    return views.high_risk_trades(fact, wh.security_dimension_in_memory(lt, master), as_of)
+    return views.high_risk_trades(fact, wh.participant_dimension_in_memory(lt), wh.security_dimension_in_memory(lt, master), as_of)
 
 
-def participant_daily_risk_view(spark: SparkSession, base_dir: str) -> DataFrame:
+def participant_daily_risk_view(spark: SparkSession, base_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Per participant and day risk summary of the fact rows."""
+    if warehouse_dir:
+        w = wh.Warehouse(spark, warehouse_dir)
+        return views.participant_daily_risk(w.read_fact(), w.read_dim("dim_participant"))
     lt, sv, _ = _inputs(spark, base_dir)
-    return views.participant_daily_risk(wh.fact_rows_in_memory(lt, sv))
+    return views.participant_daily_risk(wh.fact_rows_in_memory(lt, sv), wh.participant_dimension_in_memory(lt))
 
 
-def security_daily_heatmap_view(spark: SparkSession, base_dir: str) -> DataFrame:
+def security_daily_heatmap_view(spark: SparkSession, base_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Per security and day counts, mean score, RSI and liquidity."""
+    if warehouse_dir:
+        w = wh.Warehouse(spark, warehouse_dir)
+        return views.security_daily_heatmap(w.read_fact(), w.read_dim("dim_security"))
     lt, sv, master = _inputs(spark, base_dir)
     seq = fe.security_sequences(lt)
-    feats = fe.rsi_table(seq).join(fe.liquidity_table(seq), on="trade_reference", how="left")
-    return views.security_daily_heatmap(wh.fact_rows_in_memory(lt, sv), wh.security_dimension_in_memory(lt, master), feats)
+    feats = fe.rsi_table(seq).join(fe.liquidity_table(seq), on="trade_reference", how="left").select("trade_reference", "rsi_5", "liquidite_volume_5j")
+    fact = wh.fact_rows_in_memory(lt, sv).drop("rsi_5", "liquidite_volume_5j").join(feats, on="trade_reference", how="left")
+    return views.security_daily_heatmap(fact, wh.security_dimension_in_memory(lt, master))
 
 
 # ---------------------------------------------------------------- trade history
@@ -313,7 +364,7 @@ def incremental_refresh_days(spark: SparkSession, base_dir: str, since: str = "2
 def rescore_fact_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fact scores after applying every later scoring run to fact rows loaded with each trade's first run."""
     lt = latest_trades(read_trades(spark, base_dir))
-    history = score_history(read_predictions(spark, base_dir))
+    history = score_history(read_predictions(spark, base_dir), "source_file")
     loaded_at = F.lit("1970-01-01").cast("timestamp")
     first = history.select("trade_reference", "first.*").withColumn("risk_label", risk_label("suspension_predicted"))
     fact = wh.fact_rows_in_memory(lt, first, loaded_at)
