@@ -28,6 +28,7 @@ from settlewatch.functions.columns import (
     threshold_decision,
 )
 from settlewatch.functions.ranking import ordered_position
+from settlewatch.session import new_run_dir
 from settlewatch.sources.tables import EXACT_CSV, in_day_range
 
 def _flagged() -> Column:
@@ -417,16 +418,30 @@ def high_risk_detail(rows: DataFrame, sv: DataFrame, lt: DataFrame) -> DataFrame
 
 
 def export_detail_csv(detail: DataFrame, out_dir: str, start, end) -> str:
-    """Write the sorted detail as one CSV with header and display names; returns the folder.
+    """Write the sorted detail as one CSV file with display names; returns its path, which carries the date range.
 
-    The folder name carries the date range. The sort is global (range
-    partitioning), and ``coalesce(1)`` keeps that order while one task writes
-    the single file the user downloads.
+    Tasks write the ranges of the sort order as parts; the finished files are then
+    joined under one header, as a stream of bytes. Fails if the file exists.
     """
-    path = f"{out_dir.rstrip('/')}/high_risk_detail_{start}_{end}"
-    renamed = detail.withColumnsRenamed(EXPORT_DISPLAY_NAMES)
-    renamed.coalesce(1).write.mode("overwrite").options(**EXACT_CSV).csv(path)
-    return path
+    spark = detail.sparkSession
+    parts = new_run_dir(spark, "export-parts")
+    detail.write.options(**EXACT_CSV | {"header": False}).csv(parts)
+
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
+    path = hadoop.fs.Path(f"{out_dir.rstrip('/')}/high_risk_detail_{start}_{end}.csv")
+    source = hadoop.fs.Path(parts).getFileSystem(settings)
+    names = sorted(f.getPath().getName() for f in source.listStatus(hadoop.fs.Path(parts)))
+    out = path.getFileSystem(settings).create(path, False)
+    try:
+        out.write(bytearray((",".join(EXPORT_DISPLAY_NAMES[c] for c in detail.columns) + "\n").encode()))
+        for name in names:
+            if name.startswith("part-"):
+                part = source.open(hadoop.fs.Path(f"{parts}/{name}"))
+                hadoop.io.IOUtils.copyBytes(part, out, settings, False)
+                part.close()
+    finally:
+        out.close()
+    return path.toString()
 
 
 def feature_signals(sv: DataFrame, feats: DataFrame, columns) -> DataFrame:

@@ -208,3 +208,59 @@ def disagreeing_legs(lt: DataFrame) -> DataFrame:
         )
         .filter(" OR ".join(LEG_FLAGS))
     )
+
+
+def sector_failure_rates(lt: DataFrame, master: DataFrame) -> DataFrame:
+    """Failure rate by sector and size tier, as the reference feed had them on each trade's day.
+
+    A version of a security holds from the UTC date of its ``updated_at`` until the
+    next one. Trades are counted by security and day first, so a busy security
+    joins its versions with one row per day.
+    """
+    start = F.to_date(F.to_utc_timestamp("updated_at", F.current_timezone())).alias("start")
+    versions = master.groupBy("security_id", start).agg(F.max_by(F.struct("sector", "market_cap_tier"), "updated_at").alias("v"))
+    versions = versions.select(
+        F.col("security_id").alias("version_of"), "start", F.lead("start").over(Window.partitionBy("security_id").orderBy("start")).alias("end"), "v.*"
+    )
+    suspended = is_suspension("trade_status")
+    daily = lt.filter(F.col("day").isNotNull()).groupBy("security_id", "day").agg(
+        F.count(F.lit(1)).alias("trades"), F.count(suspended).alias("settled"), F.count_if(suspended == 1).alias("failures")
+    )
+    in_force = (F.col("security_id") == F.col("version_of")) & (F.col("day") >= F.col("start")) & (F.col("end").isNull() | (F.col("day") < F.col("end")))
+    totals = daily.join(versions, in_force, "left").groupBy("sector", "market_cap_tier").agg(*[F.sum(c).alias(c) for c in ("trades", "settled", "failures")])
+    return totals.withColumn("failure_rate", F.try_divide(F.col("failures").cast("double"), F.col("settled")))
+
+
+def settlement_outlook(lt: DataFrame, sv: DataFrame, as_of: str) -> DataFrame:
+    """Per due date from ``as_of`` on, participant and currency: pending trades, and what their scores say will fail."""
+    pending = lt.withColumn("due_date", parse_day("settlement_date")).filter((F.col("trade_status") == OPEN_STATUS) & (F.col("due_date") >= F.lit(as_of).cast("date")))
+    score, amount = F.col("suspension_probability"), F.col("settlement_amount")
+    return (
+        pending.join(sv.select("trade_reference", "suspension_probability"), "trade_reference", "left")
+        .groupBy("due_date", "trader_id", "trade_currency")
+        .agg(
+            F.count(F.lit(1)).alias("pending_trades"),
+            F.sum(amount).alias("pending_amount"),
+            F.count_if(score.isNull()).alias("unscored_trades"),
+            F.count_if(score >= 0.5).alias("flagged_trades"),
+            F.coalesce(F.sum(score), F.lit(0.0)).alias("expected_failures"),
+            F.coalesce(F.sum(score * amount), F.lit(0.0)).alias("expected_failed_amount"),
+        )
+    )
+
+
+def suspension_duration(lt: DataFrame, as_of: str) -> DataFrame:
+    """Per failure status, the share of suspensions still open after each number of days (Kaplan-Meier estimate).
+
+    A suspension without a settlement by ``as_of`` counts for as long as it was seen.
+    """
+    end, due, settled = F.lit(as_of).cast("date"), parse_day("settlement_date"), parse_day("settled_date")
+    late = lt.filter(is_failure("trade_status") & (due <= end)).select("trade_status", due.alias("due"), F.when(settled <= end, settled).alias("settled"))
+    days = F.greatest(F.datediff(F.coalesce("settled", end), "due"), F.lit(0)).alias("days_late")
+    lengths = late.groupBy("trade_status", days).agg(F.count(F.lit(1)).alias("n"), F.count("settled").alias("ended"))
+    # From here on there is one row per status and length in days.
+    of_status = Window.partitionBy("trade_status").orderBy("days_late")
+    at_risk = F.sum("n").over(of_status.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    known = lengths.withColumn("at_risk", at_risk).filter("ended > 0")
+    share = F.product(1 - F.col("ended") / F.col("at_risk")).over(of_status.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return known.select("trade_status", "days_late", "at_risk", "ended", share.alias("still_open_share"))

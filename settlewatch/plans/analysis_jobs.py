@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlewatch.operators import score_analysis, settlement
 from settlewatch.operators.warehouse import dim_date
-from settlewatch.sources.tables import latest_trades, read_market_holidays, read_predictions, read_trades
+from settlewatch.sources.tables import latest_trades, read_market_holidays, read_predictions, read_security_master, read_trades, score_view
 
 DEFAULT_AS_OF = "2025-12-31"
 
@@ -63,3 +63,18 @@ def trade_amendment_log(spark: SparkSession, base_dir: str) -> DataFrame:
 def reconcile_settlement_legs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deals whose two legs disagree."""
     return settlement.disagreeing_legs(_lt(spark, base_dir))
+
+
+def sector_failure_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failure rate by sector and size tier as they were on each trade's day."""
+    return settlement.sector_failure_rates(_lt(spark, base_dir), read_security_master(spark, base_dir))
+
+
+def settlement_outlook(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Pending trades that are expected to fail, by coming due date and participant."""
+    return settlement.settlement_outlook(_lt(spark, base_dir), score_view(read_predictions(spark, base_dir)), as_of)
+
+
+def suspension_duration(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """How long suspensions last, per failure status."""
+    return settlement.suspension_duration(_lt(spark, base_dir), as_of)
