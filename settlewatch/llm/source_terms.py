@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ from settlewatch.llm.common import free_kept, stored
 
 IS_LETTER = np.array([65 <= b <= 90 or 97 <= b <= 122 or b > 127 for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+#: Bytes of text whose words are sorted at once, if no single text is longer (some 15 bytes of memory each).
+PART = 12_000_000
 #: Sources that are compared at once, and words.
 TILE, WORDS_AT_ONCE = 128, 64
 
@@ -82,10 +85,22 @@ def sort_pointers(low: np.ndarray, at: np.ndarray, size: np.ndarray) -> tuple[np
     return order, new
 
 
+def _text_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, cut where the texts exceed ``PART`` bytes."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        begin = 0
+        while begin < len(ends):
+            before = ends[begin - 1] if begin else 0
+            end = max(begin + 1, int(np.searchsorted(ends, before + PART, "right")))
+            yield batch.slice(begin, end - begin)
+            begin = end
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of each word for each language and source of a batch."""
+    """Occurrences and documents of each word for each language and source of a part of a batch."""
     free_kept()
-    for batch in batches:
+    for batch in _text_parts(batches):
         groups = sorted(set(pairs := list(zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), strict=True))))
         number = {g: i for i, g in enumerate(groups)}
         text = batch["text"]

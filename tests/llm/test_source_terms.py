@@ -54,6 +54,7 @@ def test_pointers_sort_like_words():
 def test_audit_equals_plain_counts(spark, monkeypatch, tile):
     monkeypatch.setattr(st, "TILE", tile)
     monkeypatch.setattr(st, "WORDS_AT_ONCE", 5)
+    monkeypatch.setattr(st, "PART", 900 * tile)
     rng = np.random.default_rng(3)
     vocabulary = np.array(["the", "The", "of", "wordy", "internationally", "internationals", "été", "日本語", "x1y", "zz"])
     rows = [(["en", "fr", None][i % 3], ["b", "a", "Ü", None, ""][int(rng.integers(5))], " ".join(rng.choice(vocabulary[: 4 + i % 7], rng.integers(0, 20)))) for i in range(160)]
