@@ -40,13 +40,23 @@ LETTERS = re.compile("[a-zßà-öø-ÿ]+")
 MARKS = ".,;:!?%$&*#|"
 #: Capitals with a combining mark; lower-cased beforehand, some would merge with it.
 MARKED_CAPITAL = re.compile(rb"[A-Z][\xCC\xCD]")
-BEFORE_MARK = re.compile(rb"([a-z])([.,;:!?%$&*#|])")
+IS_MARK = np.isin(np.arange(256), list(MARKS.encode()))
+IS_PLAIN_LETTER = np.isin(np.arange(256), list(range(97, 123)))
 LOWER = bytes(x + 32 if 65 <= x <= 90 else x for x in range(256))
 #: Byte-level vocabularies write bytes without a visible character as the characters from 256 on.
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
 
+def split_marks(raw: bytes) -> list[bytes]:
+    """Words at white space, where a mark after a letter a-z begins a new one."""
+    if not raw:
+        return []
+    each = np.frombuffer(raw, np.uint8)
+    marks = np.flatnonzero(IS_PLAIN_LETTER[each[:-1]] & IS_MARK[each[1:]]) + 1
+    return np.insert(each, marks, 32).tobytes().split()
+
+
 class WordIds(dict):
     """The ids of each white-space separated word, as little-endian 32-bit integers.
 
@@ -111,11 +121,11 @@ def text_encoder(tokenizer_file: str):
 
     def by_word(text: str) -> bytes:
         raw = text.encode()
-        capital = MARKED_CAPITAL.search(raw)
+        capital = (b"\xCC" in raw or b"\xCD" in raw) and MARKED_CAPITAL.search(raw)
         raw = raw.translate(LOWER)
         if capital or any(token in raw for token in special):
             return whole(text)
-        return b"".join(map(ids.__getitem__, BEFORE_MARK.sub(rb"\1 \2", raw).split()))
+        return b"".join(map(ids.__getitem__, split_marks(raw)))
 
     return by_word
 
