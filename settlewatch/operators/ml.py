@@ -182,17 +182,20 @@ class Preparation:
     def load(spark: SparkSession, path: str) -> "Preparation":
         return Preparation.from_json(spark.read.json(path).first()["preparation"])
 
+    def scaled(self, feature: str) -> Column:
+        """``feature`` as the model takes it; NULL stays NULL. Unscaled features have no mean."""
+        value = F.col(feature).cast("double")
+        if feature not in self.means:
+            return value
+        mean, std = self.means[feature], self.stds[feature]
+        mean = 0.0 if mean is None or math.isnan(mean) else mean
+        std = 1.0 if std is None or math.isnan(std) or std == 0 else std
+        return (value - F.lit(mean)) / F.lit(std)
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Encode, scale, zero-fill and assemble ``features`` (a vector column)."""
         out = one_hot(df, self.categories)
-        for c, m in self.means.items():
-            s = self.stds[c]
-            mean = 0.0 if m is None or math.isnan(m) else m
-            std = 1.0 if s is None or math.isnan(s) or s == 0 else s
-            out = out.withColumn(c, (F.col(c).cast("double") - F.lit(mean)) / F.lit(std))
-        out = out.fillna(0.0, subset=self.features)
-        for c in self.features:
-            out = out.withColumn(c, F.col(c).cast("double"))
+        out = out.withColumns({c: F.coalesce(self.scaled(c), F.lit(0.0)) for c in self.features})
         return VectorAssembler(inputCols=self.features, outputCol="features").transform(out)
 
 
@@ -224,13 +227,16 @@ def best_rounds(losses: list[float], patience: int = EARLY_STOPPING_ROUNDS) -> i
     return best_i + 1
 
 
-def make_estimator(name: str, negatives: int):
-    """The four classifiers with the suspension model's settings."""
+def make_estimator(name: str, negatives: int, setting: float | None = None):
+    """The four classifiers with the suspension model's settings.
+
+    ``setting`` replaces the regression's inverse regularisation or the single tree's depth.
+    """
     if name == "logistic_regression":
-        # Inverse regularisation C = 0.5 on the summed weighted loss: Spark's
+        # Inverse regularisation C (0.5) on the summed weighted loss: Spark's
         # penalty applies to the weight-averaged loss, so lambda = 1 / (C * total weight),
         # and total weight = 2 * negatives when positives weigh negatives/positives.
-        reg = 1.0 / (0.5 * max(2 * negatives, 1))
+        reg = 1.0 / ((setting or 0.5) * max(2 * negatives, 1))
         return LogisticRegression(
             featuresCol="features", labelCol="fail_status", weightCol="weight", regParam=reg,
             elasticNetParam=0.0, standardization=False, maxIter=1000,
@@ -238,7 +244,7 @@ def make_estimator(name: str, negatives: int):
     if name == "decision_tree":
         return DecisionTreeClassifier(
             featuresCol="features", labelCol="fail_status", weightCol="weight", impurity="gini",
-            maxDepth=5, minInstancesPerNode=5, seed=SEED,
+            maxDepth=int(setting or 5), minInstancesPerNode=5, seed=SEED,
         )
     if name == "random_forest":
         return RandomForestClassifier(
