@@ -33,7 +33,8 @@ HEADERS = {
     "payload_digest": "WARC-Payload-Digest", "refers_to": "WARC-Refers-To",
 }
 SCHEMA = ", ".join(f"{c} string" for c in HEADERS) + ", payload_length long, payload binary"
-FINISHED = "_finished.json"
+#: Each write leaves a list of its files under a name that begins so.
+FINISHED = "_finished"
 #: Files are joined into one task up to this many bytes.
 TASK_BYTES = 128 << 20
 BATCH_BYTES = 8 << 20
@@ -124,11 +125,11 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[InputPartition]:
         store, path = fs.FileSystem.from_uri(self.path)
         found = {i.base_name: i for i in store.get_file_info(fs.FileSelector(path)) if i.is_file}
-        if FINISHED in found:
-            with store.open_input_file(f"{path}/{FINISHED}") as f:
-                names = json.loads(f.read())
-        else:
-            names = [n for n in found if n.endswith((".warc", ".warc.gz"))]
+        lists = [n for n in found if n.startswith(FINISHED)]
+        names = [] if lists else [n for n in found if n.endswith((".warc", ".warc.gz"))]
+        for name in lists:
+            with store.open_input_file(f"{path}/{name}") as f:
+                names += json.loads(f.read())
         tasks, room = [], 0
         for name in sorted(names):
             if found[name].size > room:
@@ -173,7 +174,7 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[WriterCommitMessage | None]) -> None:
         store, path = fs.FileSystem.from_uri(self.path)
         store.create_dir(path)
-        with store.open_output_stream(f"{path}/{FINISHED}") as f:
+        with store.open_output_stream(f"{path}/{FINISHED}-{uuid.uuid4().hex}.json") as f:
             f.write(json.dumps(sorted(m.name for m in messages if m and m.name)).encode())
 
     def abort(self, messages: list[WriterCommitMessage | None]) -> None:

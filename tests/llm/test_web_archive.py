@@ -92,3 +92,11 @@ def test_corpus(spark, data_root):
         want = (len(html), hashlib.sha256(html).hexdigest(), "revisit" if again else "response", first[html] if again else None)
         assert (r["payload_bytes"], r["payload_digest"], r["record_type"], r["refers_to"]) == want
     assert not rows
+
+
+def test_a_second_write_adds_to_the_first(spark, tmp_path):
+    pages = spark.createDataFrame([(i, f"http://x/{i}", "<p>" * 50 + str(i)) for i in range(3)], "page_id long, url string, html string")
+    for part in (pages.filter("page_id < 2"), pages.filter("page_id = 2")):
+        web_archive.write_pages(part, str(tmp_path / "a"))
+    records = web_archive.read_archive(spark, str(tmp_path / "a")).filter("record_type = 'response'")
+    assert sorted(r[0] for r in records.select(web_archive.page_number(records["record_id"])).collect()) == [0, 1, 2]
