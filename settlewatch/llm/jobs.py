@@ -13,8 +13,8 @@ from settlewatch.llm.common import held_out, read_table
 from settlewatch.session import new_run_dir
 
 
-#: Most toxic documents pass this probability, and hardly any other.
-TOXIC_FROM = 0.4
+#: A text with a single telling word passes this probability, and hardly any other text does.
+TOXIC_FROM = 0.2
 
 
 def tokenizer_path(name: str) -> str:
@@ -40,11 +40,11 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Probability of each toxicity category for every document, and whether it is toxic."""
+    """Whether each document is toxic, its probability, and those of the kinds of toxic texts that the labelled ones form."""
     docs = read_table(spark, base_dir, "documents")
     chain = toxicity.fit_toxicity(docs, read_table(spark, base_dir, "labels"))
     scored = docs.select("doc_id", toxicity.toxicity(F.col("text"), chain).alias("p"))
-    return scored.select("doc_id", (F.col("p.toxic") >= TOXIC_FROM).alias("toxic"), F.col("p.toxic").alias("score"), "p.insult", "p.contempt")
+    return scored.select("doc_id", (F.col("p.toxic") >= TOXIC_FROM).alias("toxic"), F.col("p.toxic").alias("score"), "p.kind_1", "p.kind_2", "p.kind_3")
 
 
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,17 +5,20 @@ beginnings (for inflected forms). Models stand in a fixed order, and each also
 sees the probabilities of the categories before it. In training those come
 from models that have not seen the document (out-of-fold), as they will for new texts.
 
-The label table marks a document as toxic or not. ``CATEGORY_WORDS`` refines
-that: a toxic document with one of a category's words belongs to it. The last
-link of the chain, ``toxic``, is the label itself.
-
-The fit takes at most ``MAX_LABELS`` labelled documents and ``MAX_TERMS`` terms,
-on any corpus. Defined cases: null and empty texts have no terms and score
-like a text without any; null labels are ignored; without labels every score is 0.
+Categories are the 0/1 columns that the labels have. Where they have a single
+one, such as ``toxic``, the texts marked by it are first parted into ``kinds`` by
+the terms that they share; the kinds are the earlier links of the chain, and the
+label itself is the last.
+
+The fit takes at most ``MAX_LABELS`` labelled documents, on any corpus, and every
+term that is telling among them. Defined cases: null and empty texts have no terms
+and score like a text without any; rows with a null label are ignored; without
+labels every score is 0.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,12 +30,10 @@ from settlewatch.llm.common import learning_sample, text_udf
 from settlewatch.llm.language import lower_words
 
 MAX_LABELS = 20_000
-MAX_TERMS = 1_000
 #: Terms that are less telling than this are common by chance among millions of terms.
-LEAST_RATIO = 25.0
+LEAST_RATIO = 15.0
 FOLDS = 4
 STEMS = (4, 5, 6, 7, 8)  # bytes of a word's beginning
-CATEGORY_WORDS = {"insult": ("idiot", "moron", "stupid", "clown", "loser"), "contempt": ("pathetic", "scum", "worthless", "disgusting", "trash")}
 
 
 def text_terms(text: str | None) -> set[bytes]:
@@ -119,31 +120,69 @@ def _terms(text: Column, wanted: set[bytes] | None = None) -> Column:
     return text_udf("array<string>", make)(text)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS, max_terms: int = MAX_TERMS) -> ToxicityChain:
-    """Learn ``labels`` (doc_id, toxic) from the texts of ``docs``, leaving out the held-out quarter."""
-    known = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+def part_into_kinds(row: np.ndarray, term: np.ndarray, marked: np.ndarray, terms: int, kinds: int, rounds: int = 20) -> np.ndarray:
+    """0/1 column for each kind of marked texts, largest kind first: k-means on the directions of their terms.
+
+    A marked text without terms is of no kind, and neither are texts that aren't marked.
+    """
+    n = len(marked)
+    own = marked[row] > 0
+    row, term = row[own], term[own]
+    held = np.bincount(row, minlength=n)
+    some = held > 0
+    share = 1 / np.sqrt(held[row])
+    closeness = lambda centre: np.bincount(row, centre[term] * share, n)
+    centres, nearest = np.zeros((0, terms)), np.where(some, 0.0, np.inf)
+    while some.any() and len(centres) < kinds:
+        # Start from texts that are unlike all before: the first has the most terms.
+        first = int(np.argmax(held)) if not len(centres) else int(np.argmin(nearest))
+        centre = np.bincount(term[row == first], minlength=terms) / np.sqrt(held[first])
+        centres = np.vstack([centres, centre])
+        nearest = np.where(some, np.maximum(nearest, closeness(centre)), np.inf)
+    kind = np.full(n, -1)
+    for _ in range(rounds if len(centres) else 0):
+        now = np.where(some, np.argmax([closeness(c) for c in centres], 0), -1)
+        if (now == kind).all():
+            break
+        kind = now
+        sums = np.array([np.bincount(term, share * (kind[row] == k), terms) for k in range(len(centres))])
+        centres = sums / np.maximum(1e-12, np.linalg.norm(sums, axis=1, keepdims=True))
+    sizes = [-(kind == k).sum() for k in range(kinds)]
+    return np.column_stack([kind == k for k in np.argsort(sizes, kind="stable")]).astype(np.float64)
+
+
+def _telling(k: Column, n: Column, share: float) -> Column:
+    """How much more often a term stands in marked texts (k of n) than by chance, as a log-likelihood ratio."""
+    rate = F.lit(min(0.99, max(0.01, share)))
+    part = lambda seen, by_chance: F.when(seen > 0, seen * F.log(seen / (n * by_chance))).otherwise(0.0)
+    return F.when(k > n * rate, 2 * (part(k, rate) + part(n - k, 1 - rate))).otherwise(0.0)
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = ("toxic",), kinds: int = 3, max_labels: int = MAX_LABELS) -> ToxicityChain:
+    """Learn ``labels`` (doc_id and 0/1 ``categories``) from the texts of ``docs``, leaving out the held-out quarter.
+
+    With several categories the chain has them in the given order, else ``kind_1`` to ``kind_<kinds>`` and the one category.
+    """
+    marks = [f"mark_{i}" for i in range(len(categories))]
+    known = labels.select("doc_id", *[F.col(c).alias(m) for c, m in zip(categories, marks, strict=True)]).dropna()
+    known = known.groupBy("doc_id").agg(*[F.max(m).alias(m) for m in marks])
     sample = F.broadcast(learning_sample(known, "doc_id", max_labels))
     read = docs.select("doc_id", "text").join(sample, "doc_id")
-    each = read.select("toxic", F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("k")).filter("n >= 3")
-    total = read.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("k")).first()
-    # How much more often a term stands in toxic texts than by chance, as a log-likelihood ratio.
-    rate = F.lit(min(0.99, max(0.01, total["k"] / max(1, total["n"]))))
-    part = lambda k, share: F.when(k > 0, k * F.log(k / (F.col("n") * share))).otherwise(0.0)
-    ratio = 2 * (part(F.col("k"), rate) + part(F.col("n") - F.col("k"), 1 - rate))
-    telling = each.filter(F.col("k") > F.col("n") * rate).withColumn("ratio", ratio).filter(F.col("ratio") >= LEAST_RATIO)
-    chosen = telling.orderBy(F.desc("ratio"), "term").limit(max_terms).select("term").toPandas()["term"]
+    total = read.agg(F.count("*").alias("n"), *[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in marks]).first()
+    names = [*(f"kind_{k + 1}" for k in range(kinds if len(categories) == 1 else 0)), *categories]
+    if not total["n"]:
+        return ToxicityChain(names, {}, [LinearModel(np.zeros(k), -500.0) for k in range(len(names))])
+    each = read.select(*marks, F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n"), *[F.sum(m).alias(m) for m in marks]).filter("n >= 3")
+    ratio = F.array_max(F.array(*[_telling(F.col(m), F.col("n"), total[m] / total["n"]) for m in marks]))
+    chosen = each.filter(ratio >= LEAST_RATIO).select("term").orderBy("term").toPandas()["term"]
     terms = {t.encode("latin-1"): i for i, t in enumerate(chosen)}
-    categories = [*CATEGORY_WORDS, "toxic"]
-    listed = {bytes(w, "utf-8") for words in CATEGORY_WORDS.values() for w in words}
-    rows = read.select("doc_id", "toxic", _terms(F.col("text"), listed | terms.keys()).alias("terms")).orderBy("doc_id").toPandas()
-    held = [{t.encode("latin-1") for t in x} for x in rows["terms"]]
-    toxic = rows["toxic"].to_numpy(np.float64)
-    y = np.column_stack([*([t * any(w.encode() in h for w in words) for t, h in zip(toxic, held, strict=True)] for words in CATEGORY_WORDS.values()), toxic]) if len(rows) else np.zeros((0, len(categories)))
-    if not len(rows):
-        return ToxicityChain(categories, {}, [LinearModel(np.zeros(k), -500.0) for k in range(len(categories))])
-    pairs = [(i, terms[t]) for i, h in enumerate(held) for t in h if t in terms]
+    rows = read.select("doc_id", *marks, _terms(F.col("text"), set(terms)).alias("terms")).orderBy("doc_id").toPandas()
+    pairs = [(i, terms[t.encode("latin-1")]) for i, held in enumerate(rows["terms"]) for t in held]
     row, term = np.array(pairs, np.int64).reshape(-1, 2).T
-    return ToxicityChain(categories, terms, fit_chain(row, term, y, len(terms)))
+    y = rows[marks].to_numpy(np.float64)
+    if len(categories) == 1:
+        y = np.column_stack([part_into_kinds(row, term, y[:, 0], len(terms), kinds), y])
+    return ToxicityChain(names, terms, fit_chain(row, term, y, len(terms)))
 
 
 def toxicity(text: Column, chain: ToxicityChain) -> Column:

@@ -38,6 +38,38 @@ def test_later_links_of_a_chain_see_earlier_ones():
     assert ((models[1].predict(row, term, p0[:, None]) > 0.5) == (first * has[:, 1] > 0)).mean() > 0.98
 
 
+def test_marked_texts_are_parted_by_shared_terms():
+    # Made-up texts over six terms: 0-2 stand together, 3-4 stand together, 5 is everywhere; text 9 has no term, 10 no mark.
+    held = [[0, 1, 5], [1, 2], [0, 2, 5], [0, 1, 2], [0, 1], [3, 4], [3, 4, 5], [3], [4], [], [0, 1, 2]]
+    row, term = np.array([(i, t) for i, h in enumerate(held) for t in h]).T
+    kinds = toxicity.part_into_kinds(row, term, np.array([1] * 10 + [0]), 6, 2)
+    assert kinds.T.tolist() == [[1] * 5 + [0] * 6, [0] * 5 + [1] * 4 + [0] * 2]
+    assert toxicity.part_into_kinds(row, term, np.zeros(11), 6, 2).tolist() == [[0, 0]] * 11
+
+
+def test_given_categories_form_the_chain(spark):
+    # Made-up texts and labels: "vile" marks the first category, "vile" beside "grim" the second.
+    words = [("vile",), ("vile", "grim"), ("grim",), ("calm",)]
+    rows = [(i, " ".join((*words[i % 4], f"w{i}")), int("vile" in words[i % 4]), int(i % 4 == 1)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, rude int, threat int")
+    chain = toxicity.fit_toxicity(docs, docs, ["rude", "threat"])
+    assert chain.categories == ["rude", "threat"] and len(chain.models[1].weights) == len(chain.terms) + 1
+    for r in docs.select("rude", "threat", toxicity.toxicity(F.col("text"), chain).alias("p")).collect():
+        assert (r["p"]["rude"] > 0.5, r["p"]["threat"] > 0.5) == (r["rude"] == 1, r["threat"] == 1)
+
+
+def test_chain_equals_a_plain_sum_over_terms(spark):
+    docs = spark.createDataFrame([(i, ("awful mess " if i % 3 else "fine day ") + f"x{i}", int(i % 3 > 0)) for i in range(90)], "doc_id long, text string, toxic int")
+    chain = toxicity.fit_toxicity(docs, docs, kinds=1)
+    for text, p in docs.select("text", toxicity.toxicity(F.col("text"), chain)["toxic"]).collect():
+        seen = []
+        for model in chain.models:
+            margin = model.bias + sum(model.weights[i] for t, i in chain.terms.items() if t in toxicity.text_terms(text))
+            margin += sum(w * x for w, x in zip(model.weights[len(chain.terms) :], seen, strict=True))
+            seen.append(1 / (1 + np.exp(-margin)))
+        assert p == pytest.approx(seen[-1])
+
+
 def test_held_out_quality(spark, data_root):
     base = f"{data_root}/sf0.01"
     got = jobs.document_quality(spark, base).join(spark.read.parquet(f"{base}/labels.parquet"), "doc_id").filter("held_out").toPandas()
