@@ -1,9 +1,10 @@
 """Exact search for the highest inner products, longest vectors first.
 
 Vectors are sorted by length and cut into slabs. The slab of the longest ones
-gives every query a first bar: the score of its k-th best so far. A query then
-visits only the slabs whose longest vector could pass that bar
-(Cauchy-Schwarz). Inside a slab, vectors are rotated along the principal axes
+gives every query a first bar: the score of its k-th best so far. The other slabs
+follow in steps, each of ``GROWTH`` times as many slabs as there were before. A
+query visits only those whose longest vector could pass its bar (Cauchy-Schwarz),
+and each step raises the bars for the next. Inside a slab, vectors are rotated along the principal axes
 of all vectors, so that the first coordinates carry most of a product; the
 rest of a product cannot exceed the product of the rests' lengths, and only
 vectors that can still pass the bar are multiplied in full.
@@ -29,6 +30,8 @@ from settlewatch.llm.common import cut
 SLAB = 16_384
 #: Queries that share one copy of a slab.
 QUERIES = 16_384
+#: How much larger each step's number of slabs is; a larger table takes few more steps.
+GROWTH = 4
 #: Rotated coordinates that are multiplied before the first bound.
 HEAD = 16
 
@@ -109,6 +112,20 @@ def _search(rows: DataFrame, axes: np.ndarray, size: int, k: int) -> DataFrame:
     return rows.repartition("slab", "part").sortWithinPartitions("slab", "part", "query").mapInArrow(visit, "query_id long, vec_id long, score long")
 
 
+def _slabs_in_reach(longest: np.ndarray):
+    """How many slabs, from the first, hold a vector whose product with one of ``length`` could pass ``bar``."""
+
+    @F.arrow_udf("int")
+    def reach(bars: pa.Array, lengths: pa.Array) -> pa.Array:
+        bar = bars.cast(pa.float64(), safe=False).fill_null(-np.inf).to_numpy(zero_copy_only=False)
+        length = lengths.to_numpy(zero_copy_only=False)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            least = np.where(bar <= 1, 0.0, (bar - 1) / (length * (1 + 1e-9)))
+        return pa.array(np.searchsorted(-longest, -least * (1 - 1e-12), "right").astype(np.int32))
+
+    return reach
+
+
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     """The k best rows of each query with their rank; Spark applies the limit before it shuffles."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -132,20 +149,25 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, slab: i
     sized = usable.filter(F.size("vector") == size).withColumn("length", norm)
     cutted = range_buckets(sized, [], [F.desc("length"), F.col("id")], -(-n // slab))
     axes = _axes(cutted, size)
-    # One row for each slab: its number and its longest vector.
-    longest = [(r["_range"], r["m"]) for r in cutted.groupBy("_range").agg(F.max("length").alias("m")).orderBy("_range").collect()]
+    # The length of each slab's longest vector, in descending order: a number for every SLAB vectors.
+    slabs = cutted.groupBy("_range").agg(F.max("length").alias("m")).orderBy("_range").toPandas()
+    longest = np.zeros(slabs["_range"].max() + 1)
+    longest[slabs["_range"]] = slabs["m"]
+    longest = np.maximum.accumulate(longest[::-1])[::-1]  # a number without vectors keeps the order
     asking = cutted.filter(F.coalesce("asks", F.lit(False)))
     # Queries are dealt to parts, each with its own copy of a slab, so that many queries need not pass one task.
     parts = -(-asking.count() // QUERIES)
     held = cutted.select(F.col("_range").alias("slab"), F.explode(F.sequence(F.lit(0), F.lit(max(0, parts - 1)))).alias("part"), F.lit(False).alias("query"), "id", "vector", F.lit(None).cast("long").alias("bar"))
     part = F.pmod(F.xxhash64("id"), F.lit(max(1, parts))).cast("int").alias("part")
-    first = longest[0][0]
-    start = held.filter(F.col("slab") == first).union(asking.select(F.lit(first), part, F.lit(True), "id", "vector", F.lit(None).cast("long")))
-    found = opening = cut(_search(start, axes, size, k))
-    if longest[1:]:
-        bars = opening.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("n")).select(F.col("query_id").alias("id"), F.when(F.col("n") >= k, F.col("bar")).alias("bar"))
-        others = F.array(*[F.struct(F.lit(s).alias("slab"), F.lit(float(m)).alias("longest")) for s, m in longest[1:]])
-        reach = F.filter(others, lambda s: F.col("bar").isNull() | (s["longest"] * F.col("length") * (1 + 1e-9) + 1 >= F.col("bar")))
-        visits = asking.join(bars, "id", "left").select(F.explode(F.transform(reach, lambda s: s["slab"])).alias("slab"), part, F.lit(True).alias("query"), "id", "vector", "bar")
-        found = opening.union(_search(held.filter(F.col("slab") != first).union(visits), axes, size, k))
-    return _ranked(found, k)
+    start = held.filter("slab = 0").union(asking.select(F.lit(0), part, F.lit(True), "id", "vector", F.lit(None).cast("long")))
+    best = cut(_ranked(_search(start, axes, size, k), k))
+    reach, begin = _slabs_in_reach(longest), 1
+    while begin < len(longest):
+        end = min(len(longest), begin * GROWTH)
+        bars = best.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("n")).select(F.col("query_id").alias("id"), F.when(F.col("n") >= k, F.col("bar")).alias("bar"))
+        reached = asking.join(bars, "id", "left").withColumn("reach", F.least(reach("bar", "length"), F.lit(end))).filter(F.col("reach") > begin)
+        visits = reached.select(F.explode(F.sequence(F.lit(begin), F.col("reach") - 1)).alias("slab"), part, F.lit(True).alias("query"), "id", "vector", "bar")
+        found = _search(held.filter(F.col("slab").between(begin, end - 1)).union(visits), axes, size, k)
+        best = cut(_ranked(best.drop("rank").union(found), k))
+        begin = end
+    return best
