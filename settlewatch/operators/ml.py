@@ -26,8 +26,10 @@ import json
 import math
 from dataclasses import dataclass, field
 
+from pyspark import SparkContext
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
+    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
     RandomForestClassifier,
@@ -271,8 +273,7 @@ def _fit_boosted(train: DataFrame, negatives: int):
     Rounds grow 32, 64, … up to the maximum; after each fit the validation
     loss of every round is read, and growth stops once
     ``EARLY_STOPPING_ROUNDS`` rounds pass without improvement. The kept model
-    has the rounds up to the best loss; the fixed seed makes each refit
-    repeat the same first trees.
+    has the first trees of the last fit, up to the best loss.
     """
     fit_rows = train.filter(~F.col("is_validation"))
     validation = train.filter(F.col("is_validation"))
@@ -288,9 +289,23 @@ def _fit_boosted(train: DataFrame, negatives: int):
         if rounds >= limit or len(losses) - best >= EARLY_STOPPING_ROUNDS:
             break
         rounds = min(2 * rounds, limit)
-    if best == rounds:
+    return first_trees(model, best)
+
+
+def first_trees(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The boosted model as it was after ``rounds`` rounds, without fitting again."""
+    if rounds >= model.getNumTrees:
         return model
-    return estimator.copy().setMaxIter(best).fit(fit_rows)
+    sc = SparkContext.getOrCreate()
+    trees = sc._gateway.new_array(sc._jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = sc._gateway.new_array(sc._jvm.double, rounds)
+    for i, (tree, weight) in enumerate(zip(model.trees[:rounds], model.treeWeights[:rounds], strict=True)):
+        trees[i], weights[i] = tree._java_obj, weight
+    cut = GBTClassificationModel(sc._jvm.org.apache.spark.ml.classification.GBTClassificationModel(model.uid, trees, weights))
+    cut._resetUid(model.uid)
+    model._copyValues(cut)
+    cut._transfer_params_to_java()
+    return cut
 
 
 def probabilities(model, prepared: DataFrame, threshold: float = 0.5) -> DataFrame:

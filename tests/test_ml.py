@@ -1,8 +1,11 @@
 """Model jobs: values are not fixed, so check ranges, shapes, agreement and saved artefacts."""
 
 import os
+import random
 
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from settlewatch.operators import ml
@@ -51,6 +54,21 @@ def test_early_stopping_rule():
     assert ml.best_rounds([3, 2, 1], patience=20) == 3
 
 
+def test_cut_model_equals_a_model_of_fewer_rounds(spark, tmp_path):
+    r = random.Random(1)
+    rows = []
+    for i in range(300):
+        x = [r.random() for _ in range(4)]
+        rows.append((Vectors.dense(x), int(x[0] + x[1] * x[2] > 0.8 + r.gauss(0, 0.1)), 1.0 + i % 2))
+    train = spark.createDataFrame(rows, ["features", "fail_status", "weight"]).coalesce(1)
+    fitted = {n: ml.make_estimator("gradient_boosted_trees", 150).setMaxIter(n).fit(train) for n in (3, 8)}
+    cut = ml.first_trees(fitted[8], 3)
+    cut.write().save(str(tmp_path / "model"))
+    scores = lambda model: [tuple(x["probability"]) for x in model.transform(train).collect()]
+    assert scores(cut) == scores(fitted[3]) == scores(GBTClassificationModel.load(str(tmp_path / "model"))) != scores(fitted[8])
+    assert ml.first_trees(fitted[3], 5) is fitted[3]
+
+
 def test_scoring_uses_saved_model(spark, data_root, run):
     run.fit(ml_jobs.SCORING_MODEL)
     preds = ml_jobs.score_trades(spark, ml_jobs.read_trades(spark, os.path.join(data_root, "sf0.001")), run.run_dir)
