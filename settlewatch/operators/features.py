@@ -78,16 +78,11 @@ def with_cutoff_flag(t: DataFrame) -> DataFrame:
     return t.withColumn("cutoff_depasse", after_cutoff("trade_time"))
 
 
-def participant_day_table(t: DataFrame, days: int = HISTORY_DAYS, statuses=HISTORY_FAILURE_STATUSES) -> DataFrame:
-    """One row per (trader_id, day): trades that day and the 5-day side histories.
-
-    History of day d = rows of the same trader and side dated d-days … d-1
-    (calendar days; the day itself never counts). Rate = rows with a history
-    failure status / rows, 0.0 for an empty history.
-    """
+def participant_day_counts(t: DataFrame, statuses=HISTORY_FAILURE_STATUSES) -> DataFrame:
+    """One row per (trader_id, day): trades that day, and rows and failures of each side."""
     side = F.col("settlement_type")
     failed = F.col("trade_status").isin(*statuses)
-    daily = (
+    return (
         t.filter(F.col("trader_id").isNotNull() & F.col("day").isNotNull())
         .groupBy("trader_id", "day")
         .agg(
@@ -98,6 +93,20 @@ def participant_day_table(t: DataFrame, days: int = HISTORY_DAYS, statuses=HISTO
             F.count_if((side == SELL_SIDE) & failed).alias("_sell_failed"),
         )
     )
+
+
+def participant_day_table(t: DataFrame, days: int = HISTORY_DAYS, statuses=HISTORY_FAILURE_STATUSES) -> DataFrame:
+    """One row per (trader_id, day): trades that day and the 5-day side histories."""
+    return participant_day_rates(participant_day_counts(t, statuses), days)
+
+
+def participant_day_rates(daily: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
+    """The side histories of each row of ``participant_day_counts``.
+
+    History of day d = rows of the same trader and side dated d-days … d-1
+    (calendar days; the day itself never counts). Rate = rows with a history
+    failure status / rows, 0.0 for an empty history.
+    """
     w = Window.partitionBy("trader_id").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
 
     def rate(failed_col: str, rows_col: str) -> Column:
@@ -118,7 +127,11 @@ def with_participant_features(t: DataFrame, days: int = HISTORY_DAYS, statuses=H
     Rows with a NULL trader or day get 0 and 0.0; the buyer rate is set on
     XRVP rows only and the seller rate on XDVP rows only (0.0 elsewhere).
     """
-    table = participant_day_table(t, days, statuses)
+    return join_participant_days(t, participant_day_table(t, days, statuses))
+
+
+def join_participant_days(t: DataFrame, table: DataFrame) -> DataFrame:
+    """``t`` with the participant features that ``table`` (from ``participant_day_rates``) has for its day."""
     side = F.col("settlement_type")
     return (
         t.join(table, on=["trader_id", "day"], how="left")
@@ -252,6 +265,11 @@ def with_liquidity_fill(t: DataFrame) -> DataFrame:
     last_per_security = t.groupBy("security_id").agg(
         F.max_by("_rolling_5", F.struct(F.col("_seq_day"), F.col("trade_reference"))).alias("_last_rolling")
     )
+    return fill_liquidity(t, mean_rolling, last_per_security)
+
+
+def fill_liquidity(t: DataFrame, mean_rolling: Column, last_per_security: DataFrame) -> DataFrame:
+    """``with_liquidity_fill`` from the mean of all rolling values and each security's ``_last_rolling``."""
     carry = last_non_null_before(last_per_security, [F.col("security_id")], "_last_rolling", "_carried").select(
         "security_id", F.col("_carried").alias("_carry")
     )

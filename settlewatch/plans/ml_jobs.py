@@ -8,6 +8,8 @@ the session's shared folder unless a path is given.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     GBTClassificationModel,
@@ -23,6 +25,7 @@ from settlewatch.operators import evaluation as ev
 from settlewatch.operators import features as fe
 from settlewatch.operators import ml
 from settlewatch.operators.batches import RAW_COLUMNS, with_model_features
+from settlewatch.operators.feature_state import FeatureState, features_after, next_state
 from settlewatch.session import new_run_dir, stored
 from settlewatch.sources.tables import EXACT_CSV, latest_trades, read_predictions, read_trades
 
@@ -288,6 +291,13 @@ def score_trades(
     batch = feats.filter(F.col("day") >= lo)
     if end is not None:
         batch = batch.filter(F.col("day") <= F.lit(end).cast("date"))
+    return score_features(spark, batch, model_dir, model_name, threshold, model_version)
+
+
+def score_features(
+    spark: SparkSession, batch: DataFrame, model_dir: str, model_name: str = SCORING_MODEL, threshold: float = 0.5, model_version: str | None = None
+) -> DataFrame:
+    """Predictions of a saved model for trades that have their features."""
     prep = ml.Preparation.load(spark, f"{model_dir}/preparation")
     model = MODEL_CLASSES[model_name].load(f"{model_dir}/models/{model_name}")
     scored = ml.probabilities(model, prep.transform(batch), threshold)
@@ -306,6 +316,44 @@ def score_trades(
     )
 
 
+def save_feature_state(spark: SparkSession, trades: DataFrame, until: dt.date, state_dir: str, earlier_dir: str | None = None) -> None:
+    """Write what features of trades from ``until`` on need to know of the trades before to ``state_dir``, a new folder.
+
+    With ``earlier_dir``, a state of an earlier day, only the trades since that day are read.
+    """
+    state = FeatureState.load(spark, earlier_dir) if earlier_dir else FeatureState.empty(spark)
+    next_state(_trades_since(trades, state.until()), state, until).save(state_dir)
+
+
+def _trades_since(trades: DataFrame, day: dt.date) -> DataFrame:
+    """Current versions of the trades dated ``day`` or later; the scan skips older ones, as their dates are ISO text."""
+    return latest_trades(trades.filter(F.col("trade_date") >= day.isoformat()))
+
+
+def score_from_state(spark: SparkSession, trades: DataFrame, state_dir: str, model_dir: str) -> DataFrame:
+    """Score every trade since the day of a stored feature state, without reading older trades.
+
+    A trade that was re-sent with a day before the state's still counts with its version since.
+    """
+    state = FeatureState.load(spark, state_dir)
+    return score_features(spark, features_after(_trades_since(trades, state.until()), state), model_dir)
+
+
+def score_from_stored_state(spark: SparkSession, base_dir: str, model_dir: str | None = None, state_dir: str | None = None) -> DataFrame:
+    """Score the trades since a stored feature state; without one, the state before the last five days is made first."""
+    trades = read_trades(spark, base_dir)
+    if model_dir is None:
+        run = TrainingRun(spark, base_dir)
+        run.fit(SCORING_MODEL)
+        run.release()
+        model_dir = run.run_dir
+    if state_dir is None:
+        state_dir = new_run_dir(spark, "feature-state")
+        until = spark.range(1).select(batch_start(latest_trades(trades))).first()[0]
+        save_feature_state(spark, trades, until or dt.date.max, state_dir)
+    return score_from_state(spark, trades, state_dir, model_dir)
+
+
 def write_predictions(predictions: DataFrame, out_dir: str) -> str:
     """Write the predictions file (CSV with header)."""
     path = f"{out_dir.rstrip('/')}/predictions_csv"

@@ -1,5 +1,6 @@
 """Model jobs: values are not fixed, so check ranges, shapes, agreement and saved artefacts."""
 
+import datetime as dt
 import os
 import random
 
@@ -8,6 +9,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from settlewatch.functions.columns import parse_day
 from settlewatch.operators import ml
 from settlewatch.plans import ml_jobs
 
@@ -81,3 +83,15 @@ def test_scoring_uses_saved_model(spark, data_root, run):
     ).first()
     assert r["n"] == r["keys"] > 0 and r["missing"] == 0 and r["label_mismatch"] == 0
     assert r["days"] <= 5 + 1  # the last five valid days (an unparseable date text never enters the batch)
+
+
+def test_scoring_from_a_stored_state_needs_no_older_trades(spark, data_root, run, tmp_path):
+    run.fit(ml_jobs.SCORING_MODEL)
+    trades = ml_jobs.read_trades(spark, os.path.join(data_root, "sf0.001")).filter(parse_day("trade_date").isNotNull())
+    until = dt.date(2025, 12, 22)
+    ml_jobs.save_feature_state(spark, trades, until, str(tmp_path / "state"))
+    later = trades.filter(F.col("trade_date") >= "2025-12-22")
+    got = ml_jobs.score_from_state(spark, later, str(tmp_path / "state"), run.run_dir)
+    want = ml_jobs.score_trades(spark, trades, run.run_dir, start=until)
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    assert rows(got) == rows(want) != []
