@@ -56,6 +56,21 @@ def test_early_stopping_rule():
     assert ml.best_rounds([3, 2, 1], patience=20) == 3
 
 
+def test_boosting_that_keeps_improving_is_fitted_twice_at_most(spark, monkeypatch):
+    class Improving:
+        def __init__(self, rounds):
+            self.getNumTrees = rounds
+
+        def evaluateEachIteration(self, rows):
+            return [1 / (i + 1) for i in range(self.getNumTrees)]
+
+    fits = []
+    monkeypatch.setattr(ml.GBTClassifier, "fit", lambda self, rows: fits.append(self.getMaxIter()) or Improving(fits[-1]))
+    train = spark.createDataFrame([(False,), (True,)], "is_validation boolean")
+    assert ml.fit_classifier("gradient_boosted_trees", train, 1).getNumTrees == 300
+    assert fits == [32, 300]
+
+
 def test_cut_model_equals_a_model_of_fewer_rounds(spark, tmp_path):
     r = random.Random(1)
     rows = []
