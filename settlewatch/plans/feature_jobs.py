@@ -77,5 +77,5 @@ def price_log_and_quantity_ratio(spark: SparkSession, base_dir: str) -> DataFram
 
 def trade_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every model feature of every current trade version."""
-    t = fe.engineer_features(_trades(spark, base_dir))
+    t = fe.engineer_features(_trades(spark, base_dir).select(fe.INPUT_COLUMNS))
     return t.select("trade_reference", "trade_date", "day", "trade_status", *fe.MODEL_FEATURES)

@@ -148,7 +148,7 @@ def feature_signals(spark: SparkSession, base_dir: str) -> DataFrame:
         "taux_changement_prix",
         "taux_changement_volume",
     ]
-    feats = fe.engineer_features(_lt(spark, base_dir)).select("trade_reference", *cols)
+    feats = fe.engineer_features(_lt(spark, base_dir).select(fe.INPUT_COLUMNS)).select("trade_reference", *cols)
     return rp.feature_signals(_sv(spark, base_dir), feats, cols)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from settlewatch.functions.columns import after_cutoff, surrogate_key, threshold_decision
 from settlewatch.functions.ranking import ordered_position
-from settlewatch.functions.sequences import trailing_values
+from settlewatch.functions.sequences import bucket_carry, trailing_values
 from settlewatch.operators import evaluation as ev
 from settlewatch.operators import features as fe
 from settlewatch.operators import reports as rp
@@ -157,6 +157,14 @@ def test_prior_row_changes(spark):
     assert q == pytest.approx({"a": 0.0, "b": 1.0, "c": -0.5, "n": 0.0})
 
 
+def test_rows_carried_over_a_cut_are_limited_before_the_shuffle(spark):
+    df = spark.range(100).selectExpr("id % 3 AS k", "id % 7 AS d", "id AS ref", "id AS v")
+    carry = bucket_carry(df, ["k"], "d", ["ref"], ["v"], 2)
+    plan = carry._jdf.queryExecution().optimizedPlan().toString()
+    assert "WindowGroupLimit" in plan
+    assert {(r["k"], r["d"]): [x["v"] for x in r["_carry"]] for r in carry.collect()}[(0, 1)] == [63, 84]
+
+
 def test_trailing_values_match_a_plain_shift(spark):
     import random
 
