@@ -10,6 +10,7 @@ from settlewatch.operators import warehouse as wh
 from settlewatch.operators.day_table import DayTable
 from settlewatch.plans import feature_jobs, warehouse_jobs as wj
 from settlewatch.sources.tables import SCHEMAS, latest_trades, read_predictions, read_security_master, read_trades, score_view
+from tests.test_units import trades_frame
 
 D = dt.date
 TABLES = ("trades", "predictions", "security_master", "market_holidays")
@@ -135,3 +136,10 @@ def test_a_load_that_stopped_midway_is_not_read(spark, tmp_path):
     assert list(map(tuple, table.read().collect())) == [(D(2025, 1, 2), 6)]
     with pytest.raises(ValueError, match="2025-01-02"):
         table.replace(rows, [D(2025, 1, 3)])
+
+
+def test_load_source_takes_security_attributes_from_the_trades_themselves(spark):
+    rows = [{"trade_reference": "a", "instrument_type": "BOND", "market_segment": "M"}]
+    source = wh.load_source(wh.dated_trades(latest_trades(trades_frame(spark, rows))), score_view(spark.createDataFrame([], SCHEMAS["predictions"])))
+    assert source._jdf.queryExecution().analyzed().toString().count("Join ") == 1  # the scores
+    assert tuple(source.select("instrument_type", "market_segment").first()) == ("BOND", "M")
