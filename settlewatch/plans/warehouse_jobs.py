@@ -318,6 +318,7 @@ def security_daily_heatmap_view(spark: SparkSession, base_dir: str, warehouse_di
         w = wh.Warehouse(spark, warehouse_dir)
         return views.security_daily_heatmap(w.read_fact(), w.read_dim("dim_security"))
     lt, sv, master = _inputs(spark, base_dir)
+    lt = stored(lt, "current-trades")
     seq = fe.security_sequences(lt)
     feats = fe.rsi_table(seq).join(fe.liquidity_table(seq), on="trade_reference", how="left").select("trade_reference", "rsi_5", "liquidite_volume_5j")
     fact = wh.fact_rows_in_memory(lt, sv).drop("rsi_5", "liquidite_volume_5j").join(feats, on="trade_reference", how="left")
