@@ -52,6 +52,12 @@ def test_same_seed_same_forest(spark, run):
 
 def test_early_stopping_rule():
     losses = [5, 4, 3, 3.5, 3.6] + [3.1] * 30
+def test_measures_read_stored_scores(run):
+    scores = ml_jobs._all_scores(run)
+    assert scores.inputFiles() and all("model-scores" in f for f in scores.inputFiles())
+    assert scores.count() == len(ml.MODEL_NAMES) * run.prepared.count()
+
+
     assert ml.best_rounds(losses, patience=20) == 3
     assert ml.best_rounds([3, 2, 1], patience=20) == 3
 
