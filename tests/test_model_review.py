@@ -31,13 +31,16 @@ def test_contributions_add_up_to_the_score(spark, data_root):
                 assert r["contribution"] / r["model_input"] == pytest.approx(weights.setdefault(r["feature"], r["contribution"] / r["model_input"]), rel=1e-6)
 
 
-def test_tuning_chooses_one_candidate_and_saves_it(spark, data_root, tmp_path):
+def test_tuning_chooses_one_candidate_and_saves_it(spark, data_root, tmp_path, monkeypatch):
+    prepared, fit = [], jobs.ml.fit_preparation
+    monkeypatch.setattr(jobs.ml, "fit_preparation", lambda rows: prepared.append(1) or fit(rows))
     candidates = (("logistic_regression", 0.5), ("decision_tree", 3.0))
     rows = jobs.tune_suspension_model(spark, os.path.join(data_root, "sf0.001"), candidates, str(tmp_path / "run")).collect()
     assert [(r["model"], r["setting"]) for r in rows] == list(candidates) and len({r["validation_rows"] for r in rows}) == 1
     best = max(rows, key=lambda r: (r["recall"], r["precision"]))
     assert [r for r in rows if r["chosen"]] == [best] and all(0 <= r[c] <= 1 for r in rows for c in ("recall", "precision", "f1"))
     saved = json.loads(spark.read.text(str(tmp_path / "run/settings")).first()[0])
+    assert len(prepared) <= jobs.BLOCKS  # once a round, and once for the chosen candidate
     assert (saved["model"], saved["setting"]) == (best["model"], best["setting"]) and "rsi_5" in saved["features"]
 
 
