@@ -27,6 +27,15 @@ def test_split_and_preparation(run):
     assert all(s > 0 for s in run.preparation.stds.values())
 
 
+def test_training_table_has_every_trade_and_only_needed_columns(run):
+    assert not {"counterparty_id", "exchange_reference", "settlement_cycle"} & set(run.featured.columns)
+    splits = {r["split"]: r["count"] for r in run.featured.groupBy("split").count().collect()}
+    unused = run.featured.filter("trade_status = 'OPEN' OR day IS NULL").count()
+    assert splits["unused"] == unused > 0
+    assert run.prepared.count() == splits["train"] + splits["test"]
+    assert not os.path.exists(os.path.join(run.run_dir, "prepared")) and not run.prepared.is_cached
+
+
 @pytest.mark.parametrize("name", ml.MODEL_NAMES)
 def test_models_give_probabilities_per_trade(run, name):
     scored = run.scored(name)
@@ -43,6 +52,12 @@ def test_models_give_probabilities_per_trade(run, name):
     assert os.path.isdir(os.path.join(run.run_dir, "models", name))
 
 
+def test_measures_read_stored_scores(run):
+    scores = ml_jobs._all_scores(run)
+    assert scores.inputFiles() and all("model-scores" in f for f in scores.inputFiles())
+    assert scores.count() == len(ml.MODEL_NAMES) * run.prepared.count()
+
+
 def test_same_seed_same_forest(spark, run):
     again = ml.make_estimator("random_forest", run.negatives).fit(run.train())
     a = run.fit("random_forest").transform(run.test()).select("trade_reference", "probability").orderBy("trade_reference")
@@ -52,12 +67,6 @@ def test_same_seed_same_forest(spark, run):
 
 def test_early_stopping_rule():
     losses = [5, 4, 3, 3.5, 3.6] + [3.1] * 30
-def test_measures_read_stored_scores(run):
-    scores = ml_jobs._all_scores(run)
-    assert scores.inputFiles() and all("model-scores" in f for f in scores.inputFiles())
-    assert scores.count() == len(ml.MODEL_NAMES) * run.prepared.count()
-
-
     assert ml.best_rounds(losses, patience=20) == 3
     assert ml.best_rounds([3, 2, 1], patience=20) == 3
 

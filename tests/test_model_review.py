@@ -7,16 +7,19 @@ import os
 
 import pytest
 
+from settlewatch.operators import features
 from settlewatch.operators.leakage import history_rates
 from settlewatch.plans import model_review_jobs as jobs
 from settlewatch.sources.tables import TRADES_SCHEMA
 
 
-def test_contributions_add_up_to_the_score(spark, data_root):
-    trades = {}
+def test_contributions_add_up_to_the_score(spark, data_root, monkeypatch):
+    trades, computed = {}, []
+    engineer = features.engineer_features
+    monkeypatch.setattr(features, "engineer_features", lambda t: computed.append(1) or engineer(t))
     for r in jobs.explain_trade_scores(spark, os.path.join(data_root, "sf0.001"), days=2).collect():
         trades.setdefault(r["trade_reference"], []).append(r)
-    assert trades
+    assert trades and len(computed) == 1
     weights = {}
     for rows in trades.values():
         rows.sort(key=lambda r: r["rank"])
@@ -37,10 +40,10 @@ def test_tuning_chooses_one_candidate_and_saves_it(spark, data_root, tmp_path, m
     candidates = (("logistic_regression", 0.5), ("decision_tree", 3.0))
     rows = jobs.tune_suspension_model(spark, os.path.join(data_root, "sf0.001"), candidates, str(tmp_path / "run")).collect()
     assert [(r["model"], r["setting"]) for r in rows] == list(candidates) and len({r["validation_rows"] for r in rows}) == 1
+    assert len(prepared) <= jobs.BLOCKS  # once a round, and once for the chosen candidate
     best = max(rows, key=lambda r: (r["recall"], r["precision"]))
     assert [r for r in rows if r["chosen"]] == [best] and all(0 <= r[c] <= 1 for r in rows for c in ("recall", "precision", "f1"))
     saved = json.loads(spark.read.text(str(tmp_path / "run/settings")).first()[0])
-    assert len(prepared) <= jobs.BLOCKS  # once a round, and once for the chosen candidate
     assert (saved["model"], saved["setting"]) == (best["model"], best["setting"]) and "rsi_5" in saved["features"]
 
 
