@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from settlewatch.operators.features import INPUT_COLUMNS, engineer_features
 from settlewatch.plans import feature_jobs, report_jobs, warehouse_jobs
+from settlewatch.sources.tables import latest_trades, read_trades
 
 
 def plan(df) -> str:
@@ -38,3 +40,9 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     df = feature_jobs.cutoff_flag(spark, os.path.join(data_root, "sf0.001"))
     p = df._jdf.queryExecution().executedPlan().toString()
     assert "trade_time" in p and "settlement_amount" not in p and "exchange_reference" not in p
+
+
+def test_joins_of_features_do_not_carry_row_wise_ones(spark, data_root):
+    trades = latest_trades(read_trades(spark, os.path.join(data_root, "sf0.001"))).select(INPUT_COLUMNS)
+    p = engineer_features(trades)._jdf.queryExecution().optimizedPlan().toString()
+    assert "log_tradeprice" in p and p.rindex("log_tradeprice") < p.index("Join")
