@@ -125,3 +125,15 @@ def test_scoring_from_a_stored_state_needs_no_older_trades(spark, data_root, run
     want = ml_jobs.score_trades(spark, trades, run.run_dir, start=until)
     rows = lambda df: sorted(map(tuple, df.collect()))
     assert rows(got) == rows(want) != []
+
+
+def test_scoring_after_training_computes_features_once(spark, data_root, tmp_path, monkeypatch):
+    base, computed, engineer = os.path.join(data_root, "sf0.001"), [], ml_jobs.fe.engineer_features
+    monkeypatch.setattr(ml_jobs, "SCORING_MODEL", "decision_tree")
+    monkeypatch.setattr(ml_jobs, "new_run_dir", lambda spark, name: str(tmp_path / name))
+    monkeypatch.setattr(ml_jobs.fe, "engineer_features", lambda t: computed.append(1) or engineer(t))
+    got = ml_jobs.score_new_trades(spark, base)
+    assert len(computed) == 1
+    want = ml_jobs.score_trades(spark, ml_jobs.read_trades(spark, base), str(tmp_path / "training"), "decision_tree")
+    assert got.columns == want.columns and got.count() > 0
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
