@@ -46,3 +46,9 @@ def test_joins_of_features_do_not_carry_row_wise_ones(spark, data_root):
     trades = latest_trades(read_trades(spark, os.path.join(data_root, "sf0.001"))).select(INPUT_COLUMNS)
     p = engineer_features(trades)._jdf.queryExecution().optimizedPlan().toString()
     assert "log_tradeprice" in p and p.rindex("log_tradeprice") < p.index("Join")
+
+
+def test_only_trades_with_an_rsi_are_joined_for_it(spark, data_root):
+    trades = latest_trades(read_trades(spark, os.path.join(data_root, "sf0.001"))).select(INPUT_COLUMNS)
+    p = engineer_features(trades)._jdf.queryExecution().optimizedPlan().toString()
+    assert "null AS rsi_5" not in p and "rsi_5" in p
